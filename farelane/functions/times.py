@@ -8,8 +8,8 @@ real calendar date and time:
 
 Values are naive wall-clock times: the result is ``timestamp_ntz``, so neither
 the session time zone nor daylight-saving gaps move them.  The parse is built
-from ``rlike``, ``substring`` and ``try_make_timestamp_ntz`` so it stays inside
-whole-stage codegen and never raises under ANSI mode.
+from ``rlike``, ``substring`` and ``try_cast`` so it stays small, inside
+whole-stage codegen, and never raises under ANSI mode.
 """
 
 from __future__ import annotations
@@ -21,34 +21,25 @@ ISO_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 US_SHAPE = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"
 
 
-def _part(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).cast("int")
-
-
-def _assemble(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    # try_make_timestamp_ntz rejects impossible dates (Feb 30, month 13) but
-    # rolls second 60 into the next minute, so the clock fields are checked here.
-    clock_ok = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    return F.when(clock_ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+def _iso_text(text: Column) -> Column:
+    """The text in ``yyyy-MM-dd HH:mm:ss`` spelling when it has one of the two
+    shapes (12-hour clock fields must be 01-12), else null."""
+    clock12 = F.substring(text, 12, 2).cast("int")
+    hour24 = (clock12 % 12) + F.when(F.substring(text, 21, 2) == "PM", 12).otherwise(0)
+    us_as_iso = F.concat(
+        F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-"), F.substring(text, 4, 2),
+        F.lit(" "), F.lpad(hour24.cast("string"), 2, "0"), F.substring(text, 14, 6),
+    )
+    return F.when(text.rlike(ISO_SHAPE), text).when(text.rlike(US_SHAPE) & clock12.between(1, 12), us_as_iso)
 
 
 def parse_feed_time(col: str | Column) -> Column:
-    """Parse a feed time text to ``timestamp_ntz``; invalid or null text gives null."""
+    """Parse a feed time text to ``timestamp_ntz``; invalid or null text gives null.
+
+    The shape is checked by pattern; the cast then rejects impossible values
+    (Feb 30, hour 24, second 60) and never raises."""
     text = F.col(col) if isinstance(col, str) else col
-    iso = _assemble(
-        _part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2),
-        _part(text, 12, 2), _part(text, 15, 2), _part(text, 18, 2),
-    )
-    clock12 = _part(text, 12, 2)
-    hour24 = (clock12 % 12) + F.when(F.substring(text, 21, 2) == "PM", 12).otherwise(0)
-    us = F.when(
-        clock12.between(1, 12),
-        _assemble(
-            _part(text, 7, 4), _part(text, 1, 2), _part(text, 4, 2),
-            hour24, _part(text, 15, 2), _part(text, 18, 2),
-        ),
-    )
-    return F.when(text.rlike(ISO_SHAPE), iso).when(text.rlike(US_SHAPE), us)
+    return _iso_text(text).try_cast("timestamp_ntz")
 
 
 def is_valid_feed_time(col: str | Column) -> Column:

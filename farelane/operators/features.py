@@ -50,11 +50,13 @@ def filter_anomalies(df: DataFrame, rules: AnomalyRules = DEFAULT_ANOMALY) -> Da
 
 def with_trip_features(df: DataFrame) -> DataFrame:
     """Parse the dropoff and derive the six trip features, then null out
-    non-finite doubles.  Expects a parsed (``timestamp_ntz``) pickup column."""
+    non-finite doubles.  Expects a parsed (``timestamp_ntz``) pickup column.
+
+    Features are computed in one projection and made finite in the next, so
+    each expression appears once in the generated code."""
     dropoff = parse_feed_time(DROPOFF) if df.schema[DROPOFF].dataType == T.StringType() else F.col(DROPOFF)
     out = df.withColumn(DROPOFF, dropoff)
-    minutes = duration_minutes(PICKUP, DROPOFF)
-    out = out.withColumn("trip_duration_minutes", minutes)
+    out = out.withColumn("trip_duration_minutes", duration_minutes(PICKUP, DROPOFF))
     out = out.withColumns(
         {
             "speed_mph": speed_mph("trip_distance", "trip_duration_minutes"),
@@ -69,8 +71,11 @@ def with_trip_features(df: DataFrame) -> DataFrame:
 
 def enrich_trips(df: DataFrame, rules: AnomalyRules = DEFAULT_ANOMALY) -> DataFrame:
     """Derive duration, speed, fare per mile and pickup calendar features for
-    cleaned trips, then drop anomalous trips.  The rows kept are the valid trips."""
-    return filter_anomalies(with_trip_features(df), rules)
+    cleaned trips, then drop anomalous trips.  The rows kept are the valid trips.
+
+    The anomaly test runs on the finite measures: a NaN or infinite speed or
+    duration counts as missing and fails."""
+    return with_trip_features(df).filter(anomaly_predicate(rules))
 
 
 def valid_trips(
@@ -78,3 +83,18 @@ def valid_trips(
 ) -> DataFrame:
     """Landed rows -> cleaned -> enriched: the valid trips every report is built on."""
     return enrich_trips(clean_trips(raw, clean), anomaly)
+
+
+def is_valid_trip(clean: CleanRules = DEFAULT_CLEAN, anomaly: AnomalyRules = DEFAULT_ANOMALY) -> Column:
+    """True for a landed row that would survive cleaning and enrichment.
+
+    A pure expression over the raw columns, for jobs that must keep the landed
+    values (copy detection, per-file monitoring) while knowing which rows are
+    valid trips.  Cleaning guarantees a finite distance, and a duration from two
+    timestamps is always finite, so the measures need no finiteness guard."""
+    from farelane.operators.quality import clean_predicate
+
+    minutes = duration_minutes(parse_feed_time(PICKUP), parse_feed_time(DROPOFF))
+    speed = speed_mph("trip_distance", minutes)
+    passes = (speed <= F.lit(anomaly.max_speed_mph)) & (minutes >= F.lit(anomaly.min_duration_minutes))
+    return clean_predicate(clean) & F.coalesce(passes, F.lit(False))

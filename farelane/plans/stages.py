@@ -198,3 +198,10 @@ REJECTED_TRIP_QUARANTINE_SQL = f"""WITH {VALID_TRIPS_CTE}, reasons AS (
   FROM trip_records
 )
 SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+# The star of the manual sample run: the same statement over the first 1,000 rows in feed order.
+SAMPLE_FACT_TRIPS_SQL = (
+    "WITH sample_rows AS (SELECT * FROM trip_records ORDER BY row_ord LIMIT 1000), "
+    + STAR_CTE.replace("FROM trip_records", "FROM sample_rows")
+    + " SELECT * FROM fact_trips"
+)
