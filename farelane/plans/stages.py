@@ -205,3 +205,27 @@ SAMPLE_FACT_TRIPS_SQL = (
     + STAR_CTE.replace("FROM trip_records", "FROM sample_rows")
     + " SELECT * FROM fact_trips"
 )
+
+
+def feed_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed records of every landed CSV export file."""
+    from farelane.sources.feed_lines import feed_records
+    from farelane.sources.tables import read_csv_lines
+
+    return feed_records(read_csv_lines(spark, source_dir))
+
+
+def feed_row_count_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed export file: its record count and whether it passes the 100-1,000 gate."""
+    from farelane.sources.feed_lines import file_row_counts
+    from farelane.sources.tables import read_csv_lines
+
+    return file_row_counts(read_csv_lines(spark, source_dir))
+
+
+def feed_head_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 1,000 records of each landed export file, before cleaning."""
+    from farelane.sources.feed_lines import feed_records, head_records
+    from farelane.sources.tables import read_csv_lines
+
+    return head_records(feed_records(read_csv_lines(spark, source_dir)))
