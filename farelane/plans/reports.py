@@ -324,3 +324,87 @@ SELECT t.source_file, max(t.landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS
        CAST(count(*) - coalesce((SELECT count(*) FROM firsts f WHERE f.source_file = t.source_file), 0) AS BIGINT)
          AS resent_rows
 FROM trip_records t GROUP BY t.source_file""")
+
+
+def approx_distinct_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct routes per pickup borough."""
+    from farelane.operators.sketches import approx_distinct_routes as estimate
+
+    return estimate(_valid(spark, source_dir), read_taxi_zones(spark, source_dir))
+
+
+def approx_fare_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate fare quartiles per pickup hour."""
+    from farelane.operators.sketches import approx_fare_quantiles as estimate
+
+    return estimate(_valid(spark, source_dir))
+
+
+def heavy_hitter_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routes carrying at least 0.2% of valid trips."""
+    from farelane.operators.sketches import heavy_hitter_routes as find
+
+    return find(_valid(spark, source_dir), 0.002)
+
+
+def sampled_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue estimated from a reproducible 5% sample of valid trips."""
+    from farelane.operators.sketches import sampled_monthly_revenue as estimate
+
+    return estimate(_valid(spark, source_dir), 0.05)
+
+
+def speed_median_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of speed per pickup hour."""
+    from farelane.operators.sketches import speed_median_by_hour as exact
+
+    return exact(_valid(spark, source_dir))
+
+
+SPEED_MEDIAN_BY_HOUR_SQL = _with_valid("""
+SELECT pickup_hour, CAST(count(*) AS BIGINT) AS trips, median(speed_mph) AS median_speed,
+       quantile_disc(speed_mph, 0.9) AS p90_speed
+FROM valid GROUP BY pickup_hour""")
+
+HEAVY_HITTER_ROUTES_SQL = _with_valid("""
+SELECT PULocationID, DOLocationID, CAST(count(*) AS DOUBLE) AS est_trips FROM valid
+GROUP BY 1, 2 HAVING count(*) >= 0.002 * (SELECT count(*) FROM valid)""")
+
+
+def fare_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out fare predictions from a gradient-boosted tree model."""
+    from farelane.operators.learn import fare_regression as fit_and_score
+
+    return fit_and_score(_valid(spark, source_dir))
+
+
+def duration_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out trip-duration predictions from pickup-time features."""
+    from farelane.operators.learn import duration_regression as fit_and_score
+
+    return fit_and_score(_valid(spark, source_dir))
+
+
+def payment_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out card probabilities for card and cash trips."""
+    from farelane.operators.learn import payment_type_classifier as fit_and_score
+
+    return fit_and_score(_valid(spark, source_dir))
+
+
+def pickup_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """k-means clusters of valid trips by hour, distance, duration and fare."""
+    from farelane.operators.learn import pickup_kmeans as cluster
+
+    return cluster(_valid(spark, source_dir))
+
+
+def zone_hour_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly pickups per zone for 2018-12-04 to 2018-12-31, from trips picked up before."""
+    from farelane.operators.forecast import seasonal_median_forecast
+
+    valid = _valid(spark, source_dir)
+    from pyspark.sql import functions as F
+
+    history = valid.filter(F.col("tpep_pickup_datetime") < F.lit("2018-12-04 00:00:00").cast("timestamp_ntz"))
+    return seasonal_median_forecast(history, read_taxi_zones(spark, source_dir), "2018-12-04 00:00:00", 672)
