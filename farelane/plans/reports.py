@@ -7,6 +7,7 @@ result in DuckDB SQL over views named after the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.operators import reports as R
 from farelane.operators.features import is_valid_trip, valid_trips
@@ -408,3 +409,21 @@ def zone_hour_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame
 
     history = valid.filter(F.col("tpep_pickup_datetime") < F.lit("2018-12-04 00:00:00").cast("timestamp_ntz"))
     return seasonal_median_forecast(history, read_taxi_zones(spark, source_dir), "2018-12-04 00:00:00", 672)
+
+
+def zone_flow_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of every zone over the directed graph of valid trip flows."""
+    from farelane.operators.graph import flow_edges, pagerank
+
+    nodes = read_taxi_zones(spark, source_dir).select(F.col("LocationID").alias("node"))
+    ranks = pagerank(flow_edges(_valid(spark, source_dir), nodes), nodes)
+    return ranks.select(F.col("node").alias("LocationID"), "pagerank")
+
+
+def route_connected_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected components of zones linked by at least 20 trips (both directions)."""
+    from farelane.operators.graph import connected_components, route_links
+
+    nodes = read_taxi_zones(spark, source_dir).select(F.col("LocationID").alias("node"))
+    parts = connected_components(route_links(_valid(spark, source_dir), 20), nodes)
+    return parts.select(F.col("node").alias("LocationID"), "component_id", "component_size")
