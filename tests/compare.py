@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) if abs(v) < 1e12 else v
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item"):
@@ -47,7 +47,12 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v)) else v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    def key(r):
+        return tuple(
+            (x is None, str(type(x)), (round(x, 6) if isinstance(x, float) else x) if x is not None else 0) for x in r
+        )
+
+    return sorted(out, key=key)
 
 
 def assert_same_rows(spark_df, sql: str, source_dir: str, rel_tol: float = 1e-9) -> None:
@@ -59,6 +64,6 @@ def assert_same_rows(spark_df, sql: str, source_dir: str, rel_tol: float = 1e-9)
     for a, b in zip(g, w):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6), (a, b)
+                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9), (a, b)
             else:
                 assert x == y, (a, b)
