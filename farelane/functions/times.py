@@ -55,3 +55,27 @@ def duckdb_feed_time(expr: str) -> str:
         f"WHEN regexp_full_match({expr}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} (AM|PM)') "
         f"THEN try_strptime({expr}, '%m/%d/%Y %I:%M:%S %p') END"
     )
+
+
+# Wall-clock arithmetic on timestamp_ntz.  Spark's timestamp_diff and date_trunc
+# pass through the session time zone, which moves times inside a daylight-saving
+# gap; these helpers use calendar fields only, so they never depend on the zone.
+
+
+def ntz_micros(col: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock ``timestamp_ntz``."""
+    ts = F.col(col) if isinstance(col, str) else col
+    whole = F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return whole * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
+def floor_hour(col: str | Column) -> Column:
+    """The ``timestamp_ntz`` at the start of the clock hour holding the value."""
+    ts = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def week_start(col: str | Column) -> Column:
+    """The Monday (a date) of the Monday-to-Sunday week holding the value."""
+    ts = F.col(col) if isinstance(col, str) else col
+    return F.date_sub(F.to_date(ts), F.weekday(ts))

@@ -10,14 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelane.functions.times import ntz_micros
+
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def duration_minutes(start: str | Column, end: str | Column) -> Column:
-    """Signed, fractional wall-clock minutes from ``start`` to ``end`` (timestamp_ntz)."""
-    micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    """Signed, fractional wall-clock minutes from ``start`` to ``end`` (timestamp_ntz),
+    with no daylight-saving correction whatever the session zone."""
+    micros = ntz_micros(_c(end)) - ntz_micros(_c(start))
     return micros / F.lit(1e6) / F.lit(60.0)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.config import FEED_COLUMNS, ORDER_COLUMN, PICKUP
+from farelane.functions.times import week_start
 
 ROUTE: tuple[str, ...] = ("PULocationID", "DOLocationID")
 
@@ -250,10 +251,10 @@ def fare_per_mile_distance_bands(valid: DataFrame) -> DataFrame:
 
 
 def late_arrival_report(raw: DataFrame, late_hours: float = 48.0) -> DataFrame:
-    from farelane.functions.times import parse_feed_time
+    from farelane.functions.times import ntz_micros, parse_feed_time
 
     dropoff = parse_feed_time("tpep_dropoff_datetime")
-    lag = F.timestamp_diff("MICROSECOND", dropoff, F.col("landed_at")) / F.lit(3.6e9)
+    lag = (ntz_micros(F.col("landed_at")) - ntz_micros(dropoff)) / F.lit(3.6e9)
     rows = raw.select(F.to_date("landed_at").alias("landed_date"), lag.alias("lag_hours"), dropoff.alias("_d"))
     rows = rows.filter(F.col("_d").isNotNull())
     return rows.groupBy("landed_date").agg(
@@ -353,7 +354,7 @@ def borough_hour_speed(valid: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_hour_of_week_demand(valid: DataFrame) -> DataFrame:
     how = (F.col("pickup_day_of_week") * 24 + F.col("pickup_hour")).alias("hour_of_week")
-    week = F.date_trunc("week", F.col(PICKUP)).alias("week")
+    week = week_start(PICKUP).alias("week")
     cells = valid.groupBy("PULocationID", how).agg(F.count(F.lit(1)).alias("trips"))
     weeks = valid.select("PULocationID", week).distinct().groupBy("PULocationID").agg(F.count(F.lit(1)).alias("_weeks"))
     return cells.join(weeks, "PULocationID").select(

@@ -8,6 +8,7 @@ null as an empty field and empty text as ``""``.  Whitespace is never trimmed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelane.functions.values import MISSING_TOKENS
@@ -43,10 +44,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+# Quoted empty fields are read as this marker and turned back into empty text,
+# because the reader would otherwise make them null like unquoted empty fields.
+EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headered CSV with the declared ``schema`` (columns bound by header name)."""
-    reader = spark.read.options(**READ_OPTIONS, enforceSchema="false")
-    return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
+    """Read headered CSV with the declared ``schema`` (columns bound by header name).
+
+    An unquoted empty field is null; a quoted empty field (``""``) is empty text."""
+    reader = spark.read.options(**READ_OPTIONS, enforceSchema="false", emptyValue=EMPTY_MARK)
+    df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
+    restored = [
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*restored)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
