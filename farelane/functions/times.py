@@ -59,14 +59,20 @@ def duckdb_feed_time(expr: str) -> str:
 
 # Wall-clock arithmetic on timestamp_ntz.  Spark's timestamp_diff and date_trunc
 # pass through the session time zone, which moves times inside a daylight-saving
-# gap; these helpers use calendar fields only, so they never depend on the zone.
+# gap; these helpers subtract wall-clock values or use calendar fields only, so
+# they never depend on the zone.
 
 
-def ntz_micros(col: str | Column) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a wall-clock ``timestamp_ntz``."""
-    ts = F.col(col) if isinstance(col, str) else col
-    whole = F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
-    return whole * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Signed microseconds from ``start`` to ``end`` (both ``timestamp_ntz``).
+
+    The difference of two wall-clock values is a day-time interval; as whole
+    seconds with a six-digit fraction it converts exactly.  Each input appears
+    once, which keeps generated code small when the inputs are large parses."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    seconds = (e - s).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
 def floor_hour(col: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.functions.times import ntz_micros
+from farelane.functions.times import micros_between
 
 
 def _c(col: str | Column) -> Column:
@@ -20,7 +20,7 @@ def _c(col: str | Column) -> Column:
 def duration_minutes(start: str | Column, end: str | Column) -> Column:
     """Signed, fractional wall-clock minutes from ``start`` to ``end`` (timestamp_ntz),
     with no daylight-saving correction whatever the session zone."""
-    micros = ntz_micros(_c(end)) - ntz_micros(_c(start))
+    micros = micros_between(_c(start), _c(end))
     return micros / F.lit(1e6) / F.lit(60.0)
 
 

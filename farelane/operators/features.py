@@ -21,7 +21,7 @@ from farelane.functions.trip_math import (
     speed_mph,
 )
 from farelane.functions.values import finite_or_null
-from farelane.operators.quality import clean_trips
+from farelane.operators.quality import clean_trips, with_columns_once
 
 
 def floating_columns(df: DataFrame) -> list[str]:
@@ -54,8 +54,10 @@ def with_trip_features(df: DataFrame) -> DataFrame:
 
     Features are computed in one projection and made finite in the next, so
     each expression appears once in the generated code."""
-    dropoff = parse_feed_time(DROPOFF) if df.schema[DROPOFF].dataType == T.StringType() else F.col(DROPOFF)
-    out = df.withColumn(DROPOFF, dropoff)
+    out = df
+    if df.schema[DROPOFF].dataType == T.StringType():
+        out = with_columns_once(df, {"_dropoff_ts": parse_feed_time(DROPOFF)})
+        out = out.withColumn(DROPOFF, F.col("_dropoff_ts")).drop("_dropoff_ts")
     out = out.withColumn("trip_duration_minutes", duration_minutes(PICKUP, DROPOFF))
     out = out.withColumns(
         {
@@ -85,16 +87,34 @@ def valid_trips(
     return enrich_trips(clean_trips(raw, clean), anomaly)
 
 
-def is_valid_trip(clean: CleanRules = DEFAULT_CLEAN, anomaly: AnomalyRules = DEFAULT_ANOMALY) -> Column:
-    """True for a landed row that would survive cleaning and enrichment.
+def is_valid_trip(
+    clean: CleanRules = DEFAULT_CLEAN,
+    anomaly: AnomalyRules = DEFAULT_ANOMALY,
+    pickup_ts: Column | None = None,
+    dropoff_ts: Column | None = None,
+) -> Column:
+    """True for a landed row that would survive cleaning and enrichment (never null).
 
-    A pure expression over the raw columns, for jobs that must keep the landed
+    An expression over the raw columns, for jobs that must keep the landed
     values (copy detection, per-file monitoring) while knowing which rows are
-    valid trips.  Cleaning guarantees a finite distance, and a duration from two
-    timestamps is always finite, so the measures need no finiteness guard."""
+    valid trips; pass already parsed times to avoid parsing again.  Cleaning
+    guarantees a finite distance, and a duration from two timestamps is always
+    finite, so the measures need no finiteness guard."""
     from farelane.operators.quality import clean_predicate
 
-    minutes = duration_minutes(parse_feed_time(PICKUP), parse_feed_time(DROPOFF))
+    pickup = pickup_ts if pickup_ts is not None else parse_feed_time(PICKUP)
+    dropoff = dropoff_ts if dropoff_ts is not None else parse_feed_time(DROPOFF)
+    minutes = duration_minutes(pickup, dropoff)
     speed = speed_mph("trip_distance", minutes)
     passes = (speed <= F.lit(anomaly.max_speed_mph)) & (minutes >= F.lit(anomaly.min_duration_minutes))
-    return clean_predicate(clean) & F.coalesce(passes, F.lit(False))
+    return F.coalesce(clean_predicate(clean, pickup) & passes, F.lit(False))
+
+
+def with_validity(raw: DataFrame, flag: str = "_valid") -> DataFrame:
+    """Landed rows, unchanged, plus a boolean ``flag`` column: is it a valid trip.
+    Both times are parsed once per row."""
+    from farelane.operators.quality import with_columns_once
+
+    timed = with_columns_once(raw, {"_pickup_ts": parse_feed_time(PICKUP), "_dropoff_ts": parse_feed_time(DROPOFF)})
+    valid = is_valid_trip(pickup_ts=F.col("_pickup_ts"), dropoff_ts=F.col("_dropoff_ts"))
+    return timed.withColumn(flag, valid).drop("_pickup_ts", "_dropoff_ts")

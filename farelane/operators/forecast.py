@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.config import PICKUP
-from farelane.functions.times import floor_hour, ntz_micros
+from farelane.functions.times import floor_hour, micros_between
 
 
 def hourly_zone_counts(valid: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def seasonal_median_forecast(valid: DataFrame, zones: DataFrame, start: str, hou
     history_start = F.timestamp_add("DAY", F.lit(-7 * weeks), t0)
     counts = hourly_zone_counts(valid).filter((F.col("hour_start") >= history_start) & (F.col("hour_start") < t0))
     # Hour of the week relative to the horizon start, and the week it falls in.
-    hours_from_start = F.floor((ntz_micros(F.col("hour_start")) - ntz_micros(t0)) / F.lit(3_600_000_000))
+    hours_from_start = F.floor(micros_between(t0, F.col("hour_start")) / F.lit(3_600_000_000))
     offset_hours = ((hours_from_start % (7 * 24) + 7 * 24) % (7 * 24)).cast("int")
     observed = counts.select("LocationID", offset_hours.alias("slot"), "trips")
     lists = observed.groupBy("LocationID", "slot").agg(F.collect_list("trips").alias("_seen"))

@@ -33,10 +33,10 @@ def in_open_closed(c: Column, lo: float, hi: float) -> Column:
 
 
 def zones_valid(rules: CleanRules = DEFAULT_CLEAN, pickup: str = "PULocationID", dropoff: str = "DOLocationID") -> Column:
-    """Both zone IDs present and inside ``[zone_min, zone_max]``."""
+    """Both zone IDs inside ``[zone_min, zone_max]``; null when a zone is missing
+    (a filter drops it, and the conjuncts stay visible to scan pushdown)."""
     pu, do = F.col(pickup), F.col(dropoff)
-    ok = pu.between(rules.zone_min, rules.zone_max) & do.between(rules.zone_min, rules.zone_max)
-    return F.coalesce(ok, F.lit(False))
+    return pu.between(rules.zone_min, rules.zone_max) & do.between(rules.zone_min, rules.zone_max)
 
 
 def clean_reason(rules: CleanRules = DEFAULT_CLEAN, parsed_pickup: Column | None = None) -> Column:
@@ -50,20 +50,35 @@ def clean_reason(rules: CleanRules = DEFAULT_CLEAN, parsed_pickup: Column | None
         .when(parsed.isNull(), REASON_BAD_PICKUP)
         .when(~in_open_closed(fare, rules.fare_min, rules.fare_max), REASON_FARE_RANGE)
         .when(~in_open_closed(distance, rules.distance_min, rules.distance_max), REASON_DISTANCE_RANGE)
-        .when(~zones_valid(rules), REASON_ZONE_RANGE)
+        .when(~F.coalesce(zones_valid(rules), F.lit(False)), REASON_ZONE_RANGE)
     )
 
 
-def clean_predicate(rules: CleanRules = DEFAULT_CLEAN) -> Column:
-    """True for rows that survive cleaning (never null)."""
+def clean_predicate(rules: CleanRules = DEFAULT_CLEAN, parsed_pickup: Column | None = None) -> Column:
+    """True for rows that survive cleaning, false or null otherwise.
+
+    A plain conjunction, so the range tests on raw columns reach the parquet
+    scan as pushed filters."""
     fare, distance = F.col("fare_amount"), F.col("trip_distance")
-    ok = (
-        parse_feed_time(PICKUP).isNotNull()
-        & in_open_closed(fare, rules.fare_min, rules.fare_max)
+    parsed = parsed_pickup if parsed_pickup is not None else parse_feed_time(PICKUP)
+    return (
+        in_open_closed(fare, rules.fare_min, rules.fare_max)
         & in_open_closed(distance, rules.distance_min, rules.distance_max)
         & zones_valid(rules)
+        & parsed.isNotNull()
     )
-    return F.coalesce(ok, F.lit(False))
+
+
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Append columns evaluated exactly once per row.
+
+    The columns come out of a one-row generator (``inline``), so the optimizer
+    cannot push later filters on them below this step by copying the
+    expressions into each predicate: an expensive parse stays one evaluation
+    per row however often later steps refer to it.  Filters on the other
+    columns still reach the scan."""
+    fields = [c.alias(name) for name, c in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
 def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -83,13 +98,16 @@ def filter_zones(df: DataFrame, rules: CleanRules = DEFAULT_CLEAN) -> DataFrame:
 
 def coerce_timestamp(df: DataFrame, col: str = PICKUP) -> DataFrame:
     """Parse ``col`` by the feed time rule and drop rows whose text does not parse."""
-    return df.withColumn(col, parse_feed_time(col)).filter(F.col(col).isNotNull())
+    parsed = with_columns_once(df, {"_parsed": parse_feed_time(col)}).filter(F.col("_parsed").isNotNull())
+    return parsed.withColumn(col, F.col("_parsed")).drop("_parsed")
 
 
 def clean_trips(df: DataFrame, rules: CleanRules = DEFAULT_CLEAN) -> DataFrame:
     """Keep rows with a valid pickup, fare and distance in range and valid zones.
 
     Every column keeps its value except the pickup, which becomes ``timestamp_ntz``.
-    Repeated trips are all kept.
+    Repeated trips are all kept.  The pickup is parsed once per row.
     """
-    return df.filter(clean_predicate(rules)).withColumn(PICKUP, parse_feed_time(PICKUP))
+    timed = with_columns_once(df, {"_pickup_ts": parse_feed_time(PICKUP)})
+    kept = timed.filter(clean_predicate(rules, F.col("_pickup_ts")))
+    return kept.withColumn(PICKUP, F.col("_pickup_ts")).drop("_pickup_ts")

@@ -251,10 +251,10 @@ def fare_per_mile_distance_bands(valid: DataFrame) -> DataFrame:
 
 
 def late_arrival_report(raw: DataFrame, late_hours: float = 48.0) -> DataFrame:
-    from farelane.functions.times import ntz_micros, parse_feed_time
+    from farelane.functions.times import micros_between, parse_feed_time
 
     dropoff = parse_feed_time("tpep_dropoff_datetime")
-    lag = (ntz_micros(F.col("landed_at")) - ntz_micros(dropoff)) / F.lit(3.6e9)
+    lag = micros_between(dropoff, F.col("landed_at")) / F.lit(3.6e9)
     rows = raw.select(F.to_date("landed_at").alias("landed_date"), lag.alias("lag_hours"), dropoff.alias("_d"))
     rows = rows.filter(F.col("_d").isNotNull())
     return rows.groupBy("landed_date").agg(

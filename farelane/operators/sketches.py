@@ -56,7 +56,8 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str = ORDER
 
     The draw is a hash of the row's key and the seed, so it does not depend on
     partitioning or task retries, and reruns keep exactly the same rows."""
-    draw = (F.xxhash64(F.col(key), F.lit(seed)) & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(0x7FFFFFFFFFFFFFFF))
+    bits = F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    draw = bits / F.lit(float(0x7FFFFFFFFFFFFFFF))
     return df.filter(draw < F.lit(fraction))
 
 

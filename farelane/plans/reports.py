@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators import reports as R
-from farelane.operators.features import is_valid_trip, valid_trips
+from farelane.operators.features import valid_trips, with_validity
 from farelane.plans.stages import VALID_TRIPS_CTE, _PICKUP_TS, _DROPOFF_TS
 from farelane.sources.tables import read_taxi_zones, read_trip_records
 
@@ -66,8 +66,8 @@ def zone_daily_top5(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid trips with re-sent copies folded into their first copy."""
-    raw = read_trip_records(spark, source_dir)
-    return R.trip_copies(raw.filter(is_valid_trip()))
+    flagged = with_validity(read_trip_records(spark, source_dir))
+    return R.trip_copies(flagged.filter(F.col("_valid")))
 
 
 def duplicate_trip_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def out_of_period_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landed_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed file: rows, valid trips, re-sent rows and landing time."""
-    return R.landed_file_summary(read_trip_records(spark, source_dir), is_valid_trip())
+    return R.landed_file_summary(with_validity(read_trip_records(spark, source_dir)), F.col("_valid"))
 
 
 def _with_valid(body: str) -> str:

@@ -57,8 +57,10 @@ def nullify_infinite(spark: SparkSession, source_dir: str) -> DataFrame:
 def _staged(raw: DataFrame) -> DataFrame:
     """All landed rows with the cleaning verdict and the trip features, so one
     pass can count or classify every stage."""
-    parsed = parse_feed_time(PICKUP)
-    staged = raw.withColumns({"_reason": clean_reason(DEFAULT_CLEAN, parsed), "_pickup_ts": parsed})
+    from farelane.operators.quality import with_columns_once
+
+    timed = with_columns_once(raw, {"_pickup_ts": parse_feed_time(PICKUP)})
+    staged = timed.withColumn("_reason", clean_reason(DEFAULT_CLEAN, F.col("_pickup_ts")))
     staged = staged.withColumn(PICKUP, F.col("_pickup_ts")).drop("_pickup_ts")
     return with_trip_features(staged).withColumn("_valid", F.col("_reason").isNull() & anomaly_predicate(DEFAULT_ANOMALY))
 
@@ -229,3 +231,16 @@ def feed_head_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     from farelane.sources.tables import read_csv_lines
 
     return head_records(feed_records(read_csv_lines(spark, source_dir)))
+
+
+def rejection_summary_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed file and rule: how many rows cleaning or the anomaly filter removed."""
+    rejected = quarantine_rows(read_trip_records(spark, source_dir))
+    return rejected.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rows_removed"))
+
+
+REJECTION_SUMMARY_BY_FILE_SQL = (
+    REJECTED_TRIP_QUARANTINE_SQL.replace("SELECT * FROM reasons WHERE reason IS NOT NULL", "")
+    + """SELECT source_file, reason, CAST(count(*) AS BIGINT) AS rows_removed
+FROM reasons WHERE reason IS NOT NULL GROUP BY source_file, reason"""
+)
