@@ -8,7 +8,7 @@ sketches are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.config import ORDER_COLUMN
@@ -71,11 +71,86 @@ def sampled_monthly_revenue(valid: DataFrame, fraction: float = 0.05, seed: int
     )
 
 
+def _bracket_quantiles(q: float, accuracy: int) -> tuple[float, float]:
+    margin = 2.0 / accuracy
+    return max(q - margin, 0.0), min(q + margin, 1.0)
+
+
+def values_at_ranks(
+    df: DataFrame, group: str, value: str, wanted: dict[str, tuple[float, Column]], accuracy: int = 10_000
+) -> DataFrame:
+    """Exact values at given 1-based ranks per group, without gathering a group.
+
+    ``wanted`` maps an output name to ``(q, rank)``: ``rank`` is an expression of
+    the group size ``n`` near ``q * n``.  A quantile sketch (rank error at most
+    ``n / accuracy``) brackets the wanted rank between two data values; one
+    aggregate counts rows below the bracket, and only rows inside it, a small
+    share of the group, are ranked by a window over (group, output).  Raises if
+    a bracket misses its rank, which the sketch's guarantee rules out."""
+    names = list(wanted)
+    probes = []
+    for name in names:
+        probes.extend(_bracket_quantiles(wanted[name][0], accuracy))
+    stats = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probes, accuracy).alias("_probe")
+    )
+    bounds = stats.select(
+        group,
+        "n",
+        *[F.col("_probe")[2 * i].alias(f"_lo_{name}") for i, name in enumerate(names)],
+        *[F.col("_probe")[2 * i + 1].alias(f"_hi_{name}") for i, name in enumerate(names)],
+    )
+    bounds = bounds.select(
+        "*", *[wanted[name][1].cast("bigint").alias(f"_rank_{name}") for name in names]
+    )
+    rows = df.select(group, value).join(bounds, group)
+    below = rows.groupBy(group).agg(
+        *[F.count_if(F.col(value) < F.col(f"_lo_{name}")).alias(f"_below_{name}") for name in names]
+    )
+    inside = rows.select(
+        group,
+        value,
+        F.explode(
+            F.array(
+                *[
+                    F.when(F.col(value).between(F.col(f"_lo_{name}"), F.col(f"_hi_{name}")), F.lit(name))
+                    for name in names
+                ]
+            )
+        ).alias("_target"),
+    ).filter(F.col("_target").isNotNull())
+    w = Window.partitionBy(group, "_target").orderBy(value)
+    ranked = inside.withColumn("_rn", F.row_number().over(w)).join(below, group).join(bounds, group)
+    hit = None
+    for name in names:
+        cond = (F.col("_target") == name) & (F.col(f"_below_{name}") + F.col("_rn") == F.col(f"_rank_{name}"))
+        hit = cond if hit is None else hit | cond
+    found = ranked.filter(hit).groupBy(group).pivot("_target", names).agg(F.first(value))
+    out = bounds.select(group, "n").join(found, group, "left")
+    missing = out.filter(F.greatest(*[F.col(n).isNull() for n in names])).limit(1).count()
+    if missing:
+        raise RuntimeError("a quantile bracket missed its rank; raise the sketch accuracy")
+    return out
+
+
 def speed_median_by_hour(valid: DataFrame) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) and the
-    nearest-rank 90th percentile of speed per pickup hour."""
-    return valid.groupBy("pickup_hour").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.percentile("speed_mph", F.lit(0.5)).alias("median_speed"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY speed_mph)").alias("p90_speed"),
+    nearest-rank 90th percentile of speed per pickup hour, computed without
+    gathering an hour's trips in one task (:func:`values_at_ranks`)."""
+    n = F.col("n")
+    picked = values_at_ranks(
+        valid,
+        "pickup_hour",
+        "speed_mph",
+        {
+            "mid_lo": (0.5, F.floor((n + 1) / 2)),
+            "mid_hi": (0.5, F.floor(n / 2) + 1),
+            "p90": (0.9, F.ceil(n * 0.9)),
+        },
+    )
+    return picked.select(
+        "pickup_hour",
+        F.col("n").alias("trips"),
+        ((F.col("mid_lo") + F.col("mid_hi")) / 2).alias("median_speed"),
+        F.col("p90").alias("p90_speed"),
     )

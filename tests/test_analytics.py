@@ -174,3 +174,25 @@ def test_components_on_a_long_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = {r.node: (r.component_id, r.component_size) for r in connected_components(links, nodes).collect()}
     assert all(got[v] == (1, 40) for v in range(1, 41)) and got[41] == (41, 1)
+
+
+def test_exact_ranks_with_ties_and_a_coarse_sketch(spark):
+    from farelane.operators.sketches import values_at_ranks
+
+    rng = np.random.default_rng(5)
+    groups = np.repeat([0, 1, 2], [5000, 1, 2])
+    values = np.round(rng.gamma(2.0, 3.0, size=len(groups)), 1)  # many ties
+    df = spark.createDataFrame(pd.DataFrame({"g": groups.astype("int64"), "v": values}))
+    n = F.col("n")
+    got = values_at_ranks(
+        df, "g", "v",
+        {"lo": (0.5, F.floor((n + 1) / 2)), "hi": (0.5, F.floor(n / 2) + 1), "p90": (0.9, F.ceil(n * 0.9))},
+        accuracy=100,
+    ).toPandas().set_index("g")
+    for g in (0, 1, 2):
+        sorted_values = np.sort(values[groups == g])
+        size = len(sorted_values)
+        assert got.loc[g, "n"] == size
+        assert got.loc[g, "lo"] == sorted_values[(size + 1) // 2 - 1]
+        assert got.loc[g, "hi"] == sorted_values[size // 2]
+        assert got.loc[g, "p90"] == sorted_values[math.ceil(size * 0.9) - 1]
