@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators import reports as R
 from farelane.operators.features import valid_trips, with_validity
-from farelane.plans.stages import VALID_TRIPS_CTE, _PICKUP_TS, _DROPOFF_TS
+from farelane.plans.stages import VALID_TRIPS_CTE, _DROPOFF_TS
 from farelane.sources.tables import read_taxi_zones, read_trip_records
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelane.config import DEFAULT_ANOMALY, DEFAULT_CLEAN, MONEY_AND_DISTANCE_COLUMNS, ORDER_COLUMN, PICKUP
 from farelane.functions.times import duckdb_feed_time, parse_feed_time
 from farelane.operators.features import anomaly_predicate, enrich_trips, nullify_non_finite, valid_trips, with_trip_features
-from farelane.operators.quality import REASON_ANOMALY, clean_predicate, clean_reason, clean_trips as clean_rows
+from farelane.operators.quality import REASON_ANOMALY, clean_reason, clean_trips as clean_rows
 from farelane.operators.star import build_star, dim_payment as payment_dimension, dim_time as time_dimension
 from farelane.sources.tables import read_trip_records
 
@@ -91,11 +91,14 @@ def load_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def rejected_trip_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every landed row that is not a valid trip, with the first rule it fails."""
-    staged = _staged(read_trip_records(spark, source_dir))
-    reason = F.coalesce(F.col("_reason"), F.when(~F.col("_valid"), F.lit(REASON_ANOMALY)))
-    return staged.select(ORDER_COLUMN, "source_file", reason.alias("reason")).filter(F.col("reason").isNotNull())
+def rejected_trip_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write every landed row that is not a valid trip, with the first rule it
+    fails, to a quarantine table (replacing earlier contents), and return it."""
+    from farelane.session import warehouse_dir
+
+    path = target or f"{warehouse_dir(spark)}/trip_quarantine"
+    quarantine_rows(read_trip_records(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:

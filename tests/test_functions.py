@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from farelane.functions.times import parse_feed_time
 from farelane.functions.values import finite_or_null, to_decimal, to_integral
