@@ -127,10 +127,9 @@ def values_at_ranks(
         hit = cond if hit is None else hit | cond
     found = ranked.filter(hit).groupBy(group).pivot("_target", names).agg(F.first(value))
     out = bounds.select(group, "n").join(found, group, "left")
-    missing = out.filter(F.greatest(*[F.col(n).isNull() for n in names])).limit(1).count()
-    if missing:
-        raise RuntimeError("a quantile bracket missed its rank; raise the sketch accuracy")
-    return out
+    # Checked while the result is computed, not by a second pass.
+    missed = F.raise_error(F.lit("a quantile bracket missed its rank; raise the sketch accuracy"))
+    return out.select(group, "n", *[F.when(F.col(n).isNotNull(), F.col(n)).otherwise(missed).alias(n) for n in names])
 
 
 def speed_median_by_hour(valid: DataFrame) -> DataFrame:
