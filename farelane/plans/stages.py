@@ -55,7 +55,7 @@ def nullify_infinite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _staged(raw: DataFrame) -> DataFrame:
-    """All landed rows with the cleaning verdict and the trip features, so one
+    """All landed rows with the cleaning outcome and the trip features, so one
     pass can count or classify every stage."""
     from farelane.operators.quality import with_columns_once
 
