@@ -77,7 +77,11 @@ def _bracket_quantiles(q: float, accuracy: int) -> tuple[float, float]:
 
 
 def values_at_ranks(
-    df: DataFrame, group: str, value: str, wanted: dict[str, tuple[float, Column]], accuracy: int = 10_000
+    df: DataFrame,
+    group: str | list[str],
+    value: str,
+    wanted: dict[str, tuple[float, Column]],
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Exact values at given 1-based ranks per group, without gathering a group.
 
@@ -87,15 +91,16 @@ def values_at_ranks(
     aggregate counts rows below the bracket, and only rows inside it, a small
     share of the group, are ranked by a window over (group, output).  Raises if
     a bracket misses its rank, which the sketch's guarantee rules out."""
+    keys = [group] if isinstance(group, str) else list(group)
     names = list(wanted)
     probes = []
     for name in names:
         probes.extend(_bracket_quantiles(wanted[name][0], accuracy))
-    stats = df.groupBy(group).agg(
+    stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probes, accuracy).alias("_probe")
     )
     bounds = stats.select(
-        group,
+        *keys,
         "n",
         *[F.col("_probe")[2 * i].alias(f"_lo_{name}") for i, name in enumerate(names)],
         *[F.col("_probe")[2 * i + 1].alias(f"_hi_{name}") for i, name in enumerate(names)],
@@ -103,12 +108,12 @@ def values_at_ranks(
     bounds = bounds.select(
         "*", *[wanted[name][1].cast("bigint").alias(f"_rank_{name}") for name in names]
     )
-    rows = df.select(group, value).join(bounds, group)
-    below = rows.groupBy(group).agg(
+    rows = df.select(*keys, value).join(bounds, keys)
+    below = rows.groupBy(*keys).agg(
         *[F.count_if(F.col(value) < F.col(f"_lo_{name}")).alias(f"_below_{name}") for name in names]
     )
     inside = rows.select(
-        group,
+        *keys,
         value,
         F.explode(
             F.array(
@@ -119,27 +124,27 @@ def values_at_ranks(
             )
         ).alias("_target"),
     ).filter(F.col("_target").isNotNull())
-    w = Window.partitionBy(group, "_target").orderBy(value)
-    ranked = inside.withColumn("_rn", F.row_number().over(w)).join(below, group).join(bounds, group)
+    w = Window.partitionBy(*keys, "_target").orderBy(value)
+    ranked = inside.withColumn("_rn", F.row_number().over(w)).join(below, keys).join(bounds, keys)
     hit = None
     for name in names:
         cond = (F.col("_target") == name) & (F.col(f"_below_{name}") + F.col("_rn") == F.col(f"_rank_{name}"))
         hit = cond if hit is None else hit | cond
-    found = ranked.filter(hit).groupBy(group).pivot("_target", names).agg(F.first(value))
-    out = bounds.select(group, "n").join(found, group, "left")
+    found = ranked.filter(hit).groupBy(*keys).pivot("_target", names).agg(F.first(value))
+    out = bounds.select(*keys, "n").join(found, keys, "left")
     # Checked while the result is computed, not by a second pass.
     missed = F.raise_error(F.lit("a quantile bracket missed its rank; raise the sketch accuracy"))
-    return out.select(group, "n", *[F.when(F.col(n).isNotNull(), F.col(n)).otherwise(missed).alias(n) for n in names])
+    return out.select(*keys, "n", *[F.when(F.col(n).isNotNull(), F.col(n)).otherwise(missed).alias(n) for n in names])
 
 
-def speed_median_by_hour(valid: DataFrame) -> DataFrame:
+def speed_percentiles(valid: DataFrame, keys: list[str]) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) and the
-    nearest-rank 90th percentile of speed per pickup hour, computed without
-    gathering an hour's trips in one task (:func:`values_at_ranks`)."""
+    nearest-rank 90th percentile of speed per group of ``keys``, computed
+    without gathering a group's trips in one task (:func:`values_at_ranks`)."""
     n = F.col("n")
     picked = values_at_ranks(
         valid,
-        "pickup_hour",
+        keys,
         "speed_mph",
         {
             "mid_lo": (0.5, F.floor((n + 1) / 2)),
@@ -148,8 +153,19 @@ def speed_median_by_hour(valid: DataFrame) -> DataFrame:
         },
     )
     return picked.select(
-        "pickup_hour",
+        *keys,
         F.col("n").alias("trips"),
         ((F.col("mid_lo") + F.col("mid_hi")) / 2).alias("median_speed"),
         F.col("p90").alias("p90_speed"),
     )
+
+
+def speed_median_by_hour(valid: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of speed per pickup hour."""
+    return speed_percentiles(valid, ["pickup_hour"])
+
+
+def zone_speed_percentiles_by_hour(valid: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of speed per pickup zone and hour: the
+    congestion view of each zone through the day."""
+    return speed_percentiles(valid, ["PULocationID", "pickup_hour"])

@@ -362,6 +362,18 @@ def speed_median_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact(_valid(spark, source_dir))
 
 
+def zone_speed_percentiles_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of speed per pickup zone and hour."""
+    from farelane.operators.sketches import zone_speed_percentiles_by_hour as exact
+
+    return exact(_valid(spark, source_dir))
+
+
+ZONE_SPEED_PERCENTILES_BY_HOUR_SQL = _with_valid("""
+SELECT PULocationID, pickup_hour, CAST(count(*) AS BIGINT) AS trips, median(speed_mph) AS median_speed,
+       quantile_disc(speed_mph, 0.9) AS p90_speed
+FROM valid GROUP BY PULocationID, pickup_hour""")
+
 SPEED_MEDIAN_BY_HOUR_SQL = _with_valid("""
 SELECT pickup_hour, CAST(count(*) AS BIGINT) AS trips, median(speed_mph) AS median_speed,
        quantile_disc(speed_mph, 0.9) AS p90_speed
