@@ -388,3 +388,23 @@ def landed_file_summary(raw: DataFrame, valid_flag: Column) -> DataFrame:
         "source_file", "landed_at", "rows", "valid_trips",
         (F.col("rows") - F.coalesce("_firsts", F.lit(0))).alias("resent_rows"),
     )
+
+
+def vendor_clock_fault_rate(raw: DataFrame, year: int = 2018) -> DataFrame:
+    """Per meter vendor (null its own group) and landing month: landed rows, rows
+    whose clock is off (a parseable pickup outside ``year``, or a parseable
+    dropoff before the pickup) and their share.  Times are parsed once per row."""
+    from farelane.functions.times import parse_feed_time
+    from farelane.operators.quality import with_columns_once
+
+    timed = with_columns_once(
+        raw, {"_pickup_ts": parse_feed_time(PICKUP), "_dropoff_ts": parse_feed_time("tpep_dropoff_datetime")}
+    )
+    pickup, dropoff = F.col("_pickup_ts"), F.col("_dropoff_ts")
+    outside = (F.year(pickup) != F.lit(year))
+    backwards = dropoff < pickup
+    fault = F.coalesce(outside, F.lit(False)) | F.coalesce(backwards, F.lit(False))
+    agg = timed.groupBy("VendorID", F.trunc(F.to_date("landed_at"), "month").alias("landed_month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(fault).alias("clock_faults")
+    )
+    return agg.withColumn("fault_share", F.col("clock_faults") / F.col("rows"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators import reports as R
 from farelane.operators.features import valid_trips, with_validity
-from farelane.plans.stages import VALID_TRIPS_CTE, _DROPOFF_TS
+from farelane.plans.stages import VALID_TRIPS_CTE, _DROPOFF_TS, _PICKUP_TS
 from farelane.sources.tables import read_taxi_zones, read_trip_records
 
 
@@ -362,6 +362,19 @@ def speed_median_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact(_valid(spark, source_dir))
 
 
+def vendor_clock_fault_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and landing month, the share of landed rows with a faulty meter clock."""
+    return R.vendor_clock_fault_rate(read_trip_records(spark, source_dir))
+
+
+VENDOR_CLOCK_FAULT_RATE_SQL = f"""
+SELECT VendorID, CAST(date_trunc('month', landed_at) AS DATE) AS landed_month, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(coalesce(year(p) <> 2018, false) OR coalesce(d < p, false)) AS BIGINT) AS clock_faults,
+       count_if(coalesce(year(p) <> 2018, false) OR coalesce(d < p, false)) / count(*) AS fault_share
+FROM (SELECT VendorID, landed_at, {_PICKUP_TS} AS p, {_DROPOFF_TS} AS d FROM trip_records)
+GROUP BY 1, 2"""
+
+
 def zone_speed_percentiles_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact median and 90th percentile of speed per pickup zone and hour."""
     from farelane.operators.sketches import zone_speed_percentiles_by_hour as exact
