@@ -82,22 +82,31 @@ def feed_records(lines: DataFrame, columns: tuple[str, ...] = FEED_COLUMNS) -> D
     columns.  ``record_no`` numbers a file's records from 1 in line order."""
     distinct = unique_lines(lines.select("file_name", "line_no", "line"))
     headers = file_headers(distinct)
-    width = header_width(headers)
+    # Copies of a file are identical, so the widest header can be found on the
+    # raw lines with a map-side-combined aggregate, without the de-duplicating shuffle.
+    width = header_width(file_headers(lines.select("file_name", "line_no", "line")))
+    # Per file, once: where each wanted column sits in the header (0 = absent).
+    names = _fields(F.col("_header"), width)
+    positions = headers.select(
+        "file_name", *[F.array_position(names, name).cast("int").alias(f"_pos_{name}") for name in columns]
+    )
     records = distinct.join(headers.select("file_name", "_header_no"), "file_name").filter(
         (F.col("line_no") > F.col("_header_no")) & ~is_blank(F.col("line"))
     )
-    numbered = number_within_groups(
-        records.drop("_header_no"), ["file_name"], "line_no", "record_no", extra=headers.select("file_name", "_header")
+    numbered = number_within_groups(records.drop("_header_no"), ["file_name"], "line_no", "record_no", extra=positions)
+    with_fields = numbered.select(
+        "file_name", "record_no", _fields(F.col("line"), width).alias("_fields"),
+        *[f"_pos_{name}" for name in columns],
     )
-    fields, names = _fields(F.col("line"), width), _fields(F.col("_header"), width)
-    with_arrays = numbered.select("file_name", "record_no", fields.alias("_fields"), names.alias("_names"))
     # Bind by name into one text column per feed column, then type them in a
     # second projection, so each field is extracted once per record.
-    texts = []
-    for name in columns:
-        pos = F.array_position(F.col("_names"), name).cast("int")
-        texts.append(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)).alias(f"_text_{name}"))
-    bound = with_arrays.select("file_name", "record_no", *texts)
+    texts = [
+        F.when(F.col(f"_pos_{name}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{name}"))).alias(
+            f"_text_{name}"
+        )
+        for name in columns
+    ]
+    bound = with_fields.select("file_name", "record_no", *texts)
     return bound.select("file_name", "record_no", *[typed_value(n, F.col(f"_text_{n}")).alias(n) for n in columns])
 
 
