@@ -16,7 +16,7 @@ throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -162,35 +162,60 @@ def _pairs_within(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.nda
         yield later, first + np.arange(len(later))
 
 
-def _candidates(posted: DataFrame, best_only: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes whose coordinates agree well enough.
+#: What a comparison of posting lists gives: pairs of nodes, or members of lists.
+_PAIR, _MEMBER = "a long, b long", "list long, node long"
 
-    With ``best_only``, each text of a list gives only its best earlier partner;
-    otherwise pairs within a component (column ``root``) are left out."""
-    if not best_only:
-        mixed = posted.groupBy("list").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).filter("_low != _high")
-        posted = posted.join(mixed.select("list"), "list", "left_semi")
+
+def _best_pairs(table: pa.Table, later: np.ndarray, earlier: np.ndarray, agree: np.ndarray) -> list[np.ndarray]:
+    """Each text with the most similar of those before it in the list."""
+    if len(later):
+        order = np.lexsort((-agree, later))
+        chosen = order[np.concatenate([[True], later[order][1:] != later[order][:-1]])]
+        later, earlier = later[chosen], earlier[chosen]
+    node = table["node"].to_numpy()
+    return [node[later], node[earlier]]
+
+
+def _members(table: pa.Table, later: np.ndarray, earlier: np.ndarray, agree: np.ndarray) -> list[np.ndarray]:
+    """Every text of a pair, with the list."""
+    rows = np.unique(np.concatenate([later, earlier]))
+    return [table["list"].to_numpy()[rows], table["node"].to_numpy()[rows]]
+
+
+def _true_links(table: pa.Table, later: np.ndarray, earlier: np.ndarray, agree: np.ndarray) -> list[np.ndarray]:
+    """The pairs whose full sets of shingles are similar enough."""
+    sets = table["shingles"].combine_chunks()
+    ends, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+    links = []
+    for a, b in zip(later.tolist(), earlier.tolist(), strict=True):
+        both = np.sort(np.concatenate([values[ends[a] : ends[a + 1]], values[ends[b] : ends[b + 1]]]))
+        common = int((both[1:] == both[:-1]).sum())
+        if common * 100 >= (len(both) - common) * SIMILAR_PERCENT:
+            links.append((a, b))
+    node = table["node"].to_numpy()
+    return [node[[link[k] for link in links]] if links else node[:0] for k in range(2)]
+
+
+def _compared(posted: DataFrame, result: Callable[..., list[np.ndarray]], schema: str) -> DataFrame:
+    """Distinct rows that ``result`` makes of the similar pairs within each posting list.
+
+    A column ``root`` names the components found so far; pairs within one are left out."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = posted.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("*", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
+    dealt = posted.withColumn("_own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("*", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j")).drop("_other")
     key = ["list", "_i", "_j"]
-    ordered = dealt.select(*key, "_own", "size", "node", "root", "n_shingles", "lists", "sizes", "sketch")
-    ordered = ordered.repartition(*key).sortWithinPartitions(*key, "node")
+    ordered = dealt.repartition(*key).sortWithinPartitions(*key, "node")
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, key):
             group = np.stack([table[c].to_numpy() for c in key])
             starts = np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0)]))
-            later, earlier, agree = _similar(table, starts, np.append(starts[1:], len(table)), best_only)
-            if best_only and len(later):
-                order = np.lexsort((-agree, later))
-                chosen = order[np.concatenate([[True], later[order][1:] != later[order][:-1]])]
-                later, earlier = later[chosen], earlier[chosen]
-            node = table["node"].to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(node[later]), pa.array(node[earlier])], ["a", "b"])
+            columns = result(table, *_similar(table, starts, np.append(starts[1:], len(table))))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    return ordered.mapInArrow(compared, "a long, b long").distinct()
+    return ordered.mapInArrow(compared, schema).distinct()
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
@@ -216,9 +241,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, best_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of rows that meet the thresholds, and how many sketch coordinates agree."""
-    column = {c: table[c].to_numpy() for c in ("list", "_i", "_j", "_own", "size", "root", "n_shingles")}
+    column = {c: table[c].to_numpy() for c in ("list", "_i", "_j", "_own", "size", "n_shingles")}
     lists, sizes = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]).reshape(-1, COORDINATES) for name in ("lists", "sizes"))
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, SKETCH)
     # A pair counts in the shortest list that it shares, and so only once.
@@ -230,8 +255,9 @@ def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, best_only: b
         fits = 100 * np.minimum(n, m) >= SIMILAR_PERCENT * np.maximum(n, m)
         across = column["_i"][later] != column["_j"][later]
         fits &= ~across | (column["_own"][later] != column["_own"][earlier])
-        if not best_only:
-            fits &= column["root"][later] != column["root"][earlier]
+        if "root" in table.column_names:
+            root = table["root"].to_numpy()
+            fits &= root[later] != root[earlier]
         later, earlier = later[fits], earlier[fits]
         same = lists[later] == lists[earlier]
         fits = (same.sum(axis=1) >= MATCHES) & ~(same & before[later]).any(axis=1)
@@ -244,9 +270,8 @@ def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, best_only: b
     return tuple(np.concatenate([f[k] for f in found]) if found else np.empty(0, np.int64) for k in range(3))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs whose full sets of shingles are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _full_sets(nodes: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of the given nodes; only their texts are read again."""
     wanted = saved(texts.join(nodes, "node", "left_semi").select("node", "doc_id", "set_id"), "candidates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,15 +280,32 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame
             if sets:
                 yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.binary()), _longs(sets)], ["set_id", "shingles"])
 
-    # Only the texts in question are read again.
-    texts_again = rows.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = texts_again.mapInArrow(read, "set_id binary, shingles array<long>").join(wanted.select("set_id", "node"), "set_id")
-    sets = saved(sets.select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
+    again = rows.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+    sets = again.mapInArrow(read, "set_id binary, shingles array<long>").join(wanted.select("set_id", "node"), "set_id")
+    return saved(sets.select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
+
+
+def _best_links(posted: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links between texts and their best partners, confirmed on the full sets."""
+    pairs = saved(_compared(posted, _best_pairs, _PAIR), "best-pairs")
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), texts, rows)
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_x")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_y")), "b")
     common = F.size(F.array_intersect("_x", "_y"))
     similar = common * 100 >= (F.size("_x") + F.size("_y") - common) * SIMILAR_PERCENT
-    return both.filter(similar).select("a", "b")
+    return saved(both.filter(similar).select("a", "b"), "links")
+
+
+def _other_links(posted: DataFrame, roots: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links between texts that ``roots`` does not connect.
+
+    Their pairs can be many and few of them hold, so they are confirmed where
+    they are found, in lists that carry the sets of the texts in question."""
+    rooted = posted.join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rooted.groupBy("list").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).filter("_low != _high")
+    members = saved(_compared(rooted.join(mixed.select("list"), "list", "left_semi"), _members, _MEMBER), "list-members")
+    sets = _full_sets(members.select("node").distinct(), texts, rows)
+    return saved(_compared(rooted.join(members, ["list", "node"], "left_semi").join(sets, "node"), _true_links, _PAIR), "other-links")
 
 
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -284,13 +326,10 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     texts = saved(texts, "distinct-texts")
     posted = saved(_posted(texts), "postings")
 
-    pairs = saved(_candidates(posted.withColumn("root", F.col("node")), True), "best-pairs")
-    links = saved(_confirmed(pairs, texts, rows), "links")
+    links = _best_links(posted, texts, rows)
     roots = component_roots(links)
-    rooted = posted.join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = saved(_candidates(rooted, False).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
-    if not rest.isEmpty():
-        more = saved(_confirmed(rest, texts, rows), "more-links")
+    more = _other_links(posted, roots, texts, rows)
+    if not more.isEmpty():
         roots = component_roots(links.unionByName(more))
 
     # Name each component by its smallest document; most texts are alone and need no entry.
