@@ -11,13 +11,14 @@ document has one value, be it the same or another.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.pieces import in_blocks
@@ -202,20 +203,24 @@ def _searched(batches: Iterator[pa.RecordBatch], finder: LeakFinder) -> Iterator
             yield part, finder.find(part["text"])
 
 
+def _is_clean(shipped: Broadcast) -> Callable[[Column], Column]:
+    """Whether a text holds none of the finder's questions."""
+
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            kept = np.ones(len(batch), bool)
+            texts = pa.array(batch.fillna(""), pa.string())
+            for lo, hi in in_blocks(pc.binary_length(texts).to_pylist(), _BATCH_BYTES):
+                kept[[lo + t for t, _, _ in shipped.value.find(texts.slice(lo, hi - lo))]] = False
+            yield pd.Series(kept)
+
+    return F.pandas_udf(clean, "boolean")
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no question of the benchmark, with all their columns."""
     for _, finder in _finders(benchmark, item_id, item_text):
-        shipped = docs.sparkSession.sparkContext.broadcast(finder)
-
-        def clean(batches: Iterator[pd.Series], shipped=shipped) -> Iterator[pd.Series]:
-            for batch in batches:
-                kept = np.ones(len(batch), bool)
-                texts = pa.array(batch.fillna(""), pa.string())
-                for lo, hi in in_blocks(pc.binary_length(texts).to_pylist(), _BATCH_BYTES):
-                    kept[[lo + t for t, _, _ in shipped.value.find(texts.slice(lo, hi - lo))]] = False
-                yield pd.Series(kept)
-
-        docs = docs.filter(F.pandas_udf(clean, "boolean")(F.col(text)))
+        docs = docs.filter(_is_clean(docs.sparkSession.sparkContext.broadcast(finder))(F.col(text)))
     return docs
 
 
