@@ -49,7 +49,7 @@ class PieceEncoder:
     holds up to ``capacity`` pieces and those of one call, then starts anew, so
     its memory stays bounded on any corpus."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterator[np.ndarray]], opens: np.ndarray, capacity: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterator[np.ndarray]], opens: np.ndarray, capacity: int = 400_000):
         self._encode, self._opens, self._capacity = encode, opens, capacity
         self._clear()
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,10 @@ END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Bytes of text whose new pieces are encoded together.
-_BATCH_BYTES = 24 << 20
+_BATCH_BYTES = 12 << 20
 
 
+@lru_cache(maxsize=1)  # the tasks of a Python worker share what it has learned
 def _piece_encoder(path: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
