@@ -42,7 +42,7 @@ _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”‘’«»…–—¿¡"
 _NUMBER = r"^[+\-$€£(\"']*\d[\d.,:/]*[%)\"'.,;:!?]*$"
 _NAME = r"^[\"'(“‘«]*\p{Lu}\p{Ll}"
 _SENTENCE_END = r"[.!?:…][\"')”’»]*$"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 3 << 20
 
 # Template words: 0 is a word that no question has.
 _OTHER, _NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT = range(4)

@@ -14,7 +14,6 @@ import hashlib
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NEVER = np.int64(1 << 40)
 #: Bytes of text whose new words are merged together.
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 5 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -140,7 +139,6 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-@lru_cache(maxsize=1)  # the tasks of a Python worker share what it has learned
 def _coder(ranks_dir: str | None) -> ByteBpe:
     return ByteBpe(read_ranks(os.path.join(ranks_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)))
 

@@ -37,7 +37,7 @@ CALIBRATION_SHARE = 5
 
 _DISCOUNT = 0.75
 _GAP = 1  # stands for everything between two words
-_BATCH_CHARS = 1 << 20
+_BATCH_CHARS = 1 << 18
 _CHARACTERS = 1 << 16
 
 

@@ -81,7 +81,7 @@ class Weights:
         inner = around[max((k for k, e in enumerate(around) if e in CONTENT), default=-1) + 1 :]
         if any(is_boilerplate(e) for e in inner) or (inner == around and any(e.split(".")[0] == "header" for e in inner)):
             return -0.1
-        return next((self.words[e] for e in reversed(around) if e in self.words), 0.5)
+        return next((self.words[e] for e in reversed(around) if e in self.words), 1.0)
 
     def of_tag(self, tag: str) -> float:
         return self.tags.get(tag, -0.5)

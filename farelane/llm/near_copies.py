@@ -43,8 +43,8 @@ SKETCH, SKETCH_MATCHES = 128, 76
 #: Texts of a posting list that are compared at once; longer lists are dealt into pairs of blocks.
 BLOCK = 1_000
 
-_BATCH_BYTES = 8 << 20
-_PAIRS = 1 << 19
+_BATCH_BYTES = 3 << 20
+_PAIRS = 1 << 17
 _RANDOM = np.random.default_rng(20)
 _POST_FACTORS = _RANDOM.integers(1, 1 << 63, (COORDINATES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _POST_MASKS = _RANDOM.integers(0, 1 << 63, (COORDINATES, 1), np.uint64)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +28,10 @@ END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Bytes of text whose new pieces are encoded together.
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 6 << 20
+_SCHEMA = "doc_id long, file_no int, first_token long, n_tokens long, tokens array<int>"
 
 
-@lru_cache(maxsize=1)  # the tasks of a Python worker share what it has learned
 def _piece_encoder(path: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
@@ -58,7 +57,7 @@ def write_token_files(
     """Encode every whole text, add ``end_id`` and write ORC files under ``path``.
 
     Columns: ``doc_id``, ``file_no`` (ascending with ``doc_id``), ``first_token``
-    (position in the file), ``tokens``.  A null or empty text has the end id
+    (position in the file), ``n_tokens`` and ``tokens``.  A null or empty text has the end id
     alone.  Null ids come first; rows that repeat an id lie side by side in the
     order of their texts.  An empty table gives readable files without rows.
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR."""
@@ -74,16 +73,16 @@ def write_token_files(
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([file_no] * len(ids), pa.int32()), pa.array(position + ends[:-1]), tokens],
-                    ["doc_id", "file_no", "first_token", "tokens"],
+                    [part["doc_id"], pa.array([file_no] * len(ids), pa.int32()), pa.array(position + ends[:-1]), pa.array(np.diff(ends)), tokens],
+                    ["doc_id", "file_no", "first_token", "n_tokens", "tokens"],
                 )
                 position += int(ends[-1])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     (
-        ordered.mapInArrow(encoded, "doc_id long, file_no int, first_token long, tokens array<int>")
-        .write.option("compression", "zstd")
+        ordered.mapInArrow(encoded, _SCHEMA)
+        .write.option("compression", "snappy")
         .option("orc.create.index", "true")
         .option("orc.row.index.stride", "10000")
         .option("orc.bloom.filter.columns", "doc_id")
@@ -94,7 +93,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The rows of :func:`write_token_files`; a filter on ``doc_id`` reads only matching stripes."""
-    return spark.read.schema("doc_id long, file_no int, first_token long, tokens array<int>").orc(path)
+    return spark.read.schema(_SCHEMA).orc(path)
 
 
 def token_positions(files: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def token_positions(files: DataFrame) -> DataFrame:
 
     rows = files.mapInArrow(summed, "doc_id long, file_no int, first_token long, n_tokens long, ids_crc32 long")
     # One row per file: its tokens are the sum of its rows' lengths.
-    totals = files.groupBy("file_no").agg(F.sum(F.size("tokens")).alias("_tokens"))
+    totals = files.groupBy("file_no").agg(F.sum("n_tokens").alias("_tokens"))
     before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("file_no", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_before"))
     return rows.join(starts, "file_no").select(
