@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.pieces import in_blocks
+from farelane.llm.work_tables import expect_texts
 from farelane.sources.tables import read_table
 
 WINDOW = 5
@@ -160,6 +161,7 @@ class LeakFinder:
 
 def _finders(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[list, LeakFinder]]:
     """The questions in blocks of bounded size, with their ids."""
+    expect_texts(benchmark)
     items = benchmark.filter(F.length(F.trim(F.col(text))) > 0).select(F.col(item_id).alias("item_id"), F.col(text).alias("text"))
     blocks = -(-items.count() // BLOCK_ITEMS)
     for k in range(blocks):

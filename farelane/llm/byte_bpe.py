@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.pieces import PieceEncoder, gather, in_blocks
+from farelane.llm.work_tables import expect_texts
 from farelane.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -197,6 +198,7 @@ def round_trip(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rank
 
 
 def _rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    expect_texts(docs)
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.pieces import in_blocks
-from farelane.llm.work_tables import saved
+from farelane.llm.work_tables import expect_texts, saved
 from farelane.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -206,6 +206,7 @@ def predict_languages(docs: DataFrame, models: LanguageModels, text: str = "text
     """``docs`` with the column ``_language`` of ``lang``, ``score`` and ``accepted``, from whole texts.
 
     Null, empty and letterless texts are ``und`` with score 0 and not accepted."""
+    expect_texts(docs)
     shipped = docs.sparkSession.sparkContext.broadcast(models)
 
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

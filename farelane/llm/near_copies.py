@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.pieces import in_blocks
-from farelane.llm.work_tables import broadcast_if_small, saved
+from farelane.llm.work_tables import broadcast_if_small, expect_texts, saved
 from farelane.operators.components import component_roots
 from farelane.sources.tables import read_table
 
@@ -316,6 +316,7 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     stays.  Null, empty and blank texts have no shingles and stand alone.  Rows
     without an id are never linked.  Rows that repeat an id are all kept or all
     dropped.  Other columns are not read."""
+    expect_texts(docs)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     signed = saved(_signed(rows).withColumn("row", F.monotonically_increasing_id()), "signatures")
 

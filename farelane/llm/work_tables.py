@@ -13,6 +13,18 @@ from farelane.session import shared_dir
 BROADCAST_ROWS = 500_000
 
 
+#: Rows that Python gets at once where they hold whole texts.
+TEXT_ROWS = "1000"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def expect_texts(df: DataFrame) -> None:
+    """Have Spark hand rows to Python in small batches, as whole texts fill the
+    memory of many; a number that the session has set itself stays."""
+    if df.sparkSession.conf.get(_BATCH_ROWS) == "10000":  # Spark's default
+        df.sparkSession.conf.set(_BATCH_ROWS, TEXT_ROWS)
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
