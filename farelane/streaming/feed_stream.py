@@ -15,24 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.session import materialize
 from farelane.sources.feed_lines import feed_records, file_row_counts, gated_records, unique_lines
-from farelane.streaming.trip_streams import _write_batch_partition, launch, read_or
+from farelane.streaming.trip_streams import _write_batch_partition, launch, read_before
 
 
 def _ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     processed_path = f"{root}/processed_files"
-    done = read_or(spark, processed_path)
-    lines = batch.select("file_name", "line_no", "line")
-    if done is not None:
-        lines = lines.join(done.select("file_name"), "file_name", "left_anti")
+    done = read_before(spark, processed_path, "file_name string", batch_id)
+    lines = batch.select("file_name", "line_no", "line").join(done, "file_name", "left_anti")
     lines = materialize(unique_lines(lines))
     counts = materialize(file_row_counts(lines))
     _write_batch_partition(gated_records(feed_records(lines), counts), f"{root}/records", batch_id)
     _write_batch_partition(counts.filter(~F.col("passed")), f"{root}/rejected_files", batch_id)
-    grown = counts.select("file_name")
-    if done is not None:
-        grown = done.select("file_name").unionByName(grown).distinct()
-    materialize(grown).write.mode("overwrite").parquet(processed_path)
+    _write_batch_partition(counts.select("file_name"), processed_path, batch_id)
 
 
 def start_feed_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
