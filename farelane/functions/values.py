@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 MISSING_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "#N/A", "None")
 
 # A plain decimal number, optionally signed, with optional fraction and exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INFINITY_TEXT = r"^[+-]?(inf|Inf|INF|infinity|Infinity)$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+WHOLE_TEXT = r"^[+-]?\d+\z"
+INFINITIES = ("inf", "-inf")
 
 
 def _c(col: str | Column) -> Column:
@@ -35,13 +36,15 @@ def to_decimal(col: str | Column) -> Column:
     return (
         F.when(is_missing_token(c), F.lit(None).cast("double"))
         .when(c.rlike(DECIMAL_TEXT), c.cast("double"))
-        .when(c.rlike(INFINITY_TEXT), F.when(c.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        .when(c.isin(*INFINITIES), F.when(c.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
     )
 
 
 def to_integral(col: str | Column) -> Column:
     """Text to bigint: integral numbers, also written as ``1.0``; anything else is null."""
-    value = to_decimal(col)
+    c, value = _c(col), to_decimal(col)
+    # Whole numbers are read as such: a double holds only 53 bits of them.
+    whole = F.when(c.rlike(WHOLE_TEXT), c.try_cast("bigint"))
     # The bound check comes first so that the cast can never overflow under ANSI mode.
     in_range = F.abs(value) < F.lit(9.2e18)
-    return F.when(in_range, F.when(value == F.floor(value), value.cast("bigint")))
+    return F.coalesce(whole, F.when(in_range, F.when(value == F.floor(value), value.cast("bigint"))))

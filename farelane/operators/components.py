@@ -8,27 +8,33 @@ round is a minimum per node and a join of the links with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.session import materialize
 
 
-def _nearest(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
+def _both(x: str, y: str, u: str, v: str) -> Column:
+    """A row ``a, b`` for each of two pairs of columns."""
+    pair = [F.struct(F.col(p).alias("a"), F.col(q).alias("b")) for p, q in ((x, y), (u, v))]
+    return F.inline(F.array(*pair))
+
+
+def _with_nearest(links: DataFrame) -> DataFrame:
+    """The links, each with the smallest node that ``a`` knows, itself included."""
+    near = links.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
+    return links.join(near, "a")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every larger neighbour of a node gets the smallest one as its own."""
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.join(_nearest(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("_m").alias("b")).distinct()
+    known = _with_nearest(links.select(_both("a", "b", "b", "a")))
+    return known.filter("b > a").select(F.col("b").alias("a"), F.col("_m").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every smaller neighbour of a node, and the node itself, get the smallest one; ``a > b`` in ``links``."""
-    near = _nearest(links)
-    moved = links.join(near, "a").select(F.col("b").alias("a"), F.col("_m").alias("b"))
-    return moved.unionByName(near.select("a", F.col("_m").alias("b"))).filter("a > b").distinct()
+    return _with_nearest(links).select(_both("b", "_m", "a", "_m")).filter("a > b").distinct()
 
 
 def component_roots(links: DataFrame) -> DataFrame:

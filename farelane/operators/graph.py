@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from farelane.operators.components import component_roots
 from farelane.session import materialize
 
 
@@ -33,10 +34,10 @@ def pagerank(
     nodes: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 300,
 ) -> DataFrame:
     """PageRank with uniform teleport; a node without out-edges spreads its
-    rank evenly over all nodes.  Returns ``node, pagerank`` (sums to 1)."""
+    rank evenly over all nodes.  Runs until no rank changes by more than
+    ``tolerance``, which damping ensures.  Returns ``node, pagerank`` (sums to 1)."""
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
@@ -65,41 +66,24 @@ def pagerank(
 
     # Each round is checkpointed, so every plan stays one round deep; the
     # largest relative change is observed while the round is written.
-    for _ in range(max_rounds):
+    while True:
         previous = ranks
         changes = Observation()
         nxt = step(previous).join(previous.withColumnRenamed("pr", "_prev"), "node")
         nxt = nxt.observe(changes, F.max(F.abs(F.col("pr") - F.col("_prev")) / F.col("pr")).alias("change"))
         ranks = materialize(nxt.select("node", "pr"))
         change = changes.get["change"]
-        if change is not None and change < tolerance:
-            break
-    return ranks.withColumnRenamed("pr", "pagerank")
+        if change is None or change < tolerance:
+            return ranks.withColumnRenamed("pr", "pagerank")
 
 
-def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component
-    (undirected ``a - b`` links), by min-label propagation.  Returns
-    ``node, component_id, component_size``."""
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = materialize(both)
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = labels.join(both, labels["node"] == both["src"]).select(F.col("dst").alias("node"), "label")
-        updated = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        )
-        updated = materialize(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component_id"), "component_size")
+    (undirected ``a - b`` links).  Returns ``node, component_id, component_size``."""
+    labels = nodes.join(component_roots(links), "node", "left").select("node", F.coalesce("root", "node").alias("component_id"))
+    labels = materialize(labels)
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 
 def route_links(valid: DataFrame, min_trips: int = 20) -> DataFrame:

@@ -265,7 +265,7 @@ def late_arrival_report(raw: DataFrame, late_hours: float = 48.0) -> DataFrame:
 
 
 def store_and_forward_share(valid: DataFrame) -> DataFrame:
-    flagged = F.upper(F.trim(F.col("store_and_fwd_flag"))) == F.lit("Y")
+    flagged = F.upper(F.regexp_replace("store_and_fwd_flag", r"^\s+|\s+\z", "")) == F.lit("Y")
     agg = valid.groupBy("VendorID").agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(F.coalesce(flagged, F.lit(False))).alias("flagged")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelane.functions.values import MISSING_TOKENS
+from farelane.functions.values import is_missing_token
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -53,7 +53,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read headered CSV with the declared ``schema`` (columns bound by header name).
 
     An unquoted empty field is null; a quoted empty field (``""``) is empty text."""
-    reader = spark.read.options(**READ_OPTIONS, enforceSchema="false", emptyValue=EMPTY_MARK)
+    # Text may hold line breaks, so a file is read as a whole; an export has many.
+    reader = spark.read.options(**READ_OPTIONS, enforceSchema="false", emptyValue=EMPTY_MARK, multiLine="true")
     df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
     restored = [
         F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
@@ -65,13 +66,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered CSV without a schema, inferring each column's type from its
-    values.  Blank lines are skipped; the usual missing-value tokens read as null
-    only where they are the reader's null spelling (empty), so a column that
-    holds other tokens infers as text."""
-    return (
-        spark.read.options(**READ_OPTIONS)
-        .option("inferSchema", "true")
-        .option("nullValue", MISSING_TOKENS[0])
-        .csv(path)
-    )
+    """Read headered CSV without a schema, inferring each column's type from its values.
+
+    The missing-value tokens are null.  A column is bigint, double or timestamp
+    if all its other values are, else text; one without values is text."""
+    texts = spark.read.options(**READ_OPTIONS).csv(path)
+    texts = texts.select(*[F.when(~is_missing_token(F.col(f"`{c}`")), F.col(f"`{c}`")).alias(c) for c in texts.columns])
+    kinds = ("bigint", "double", "timestamp_ntz")
+    fits = [F.every(F.col(f"`{c}`").isNull() | F.col(f"`{c}`").try_cast(k).isNotNull()) for c in texts.columns for k in kinds]
+    filled = [F.count(F.col(f"`{c}`")) > 0 for c in texts.columns]
+    found = list(texts.agg(*[x.alias(str(n)) for n, x in enumerate([*fits, *filled])]).first())
+    columns = []
+    for n, c in enumerate(texts.columns):
+        own = found[n * len(kinds) : (n + 1) * len(kinds)]
+        kind = next((k for k, fit in zip(kinds, own, strict=True) if fit), "string") if found[len(fits) + n] else "string"
+        columns.append(F.col(f"`{c}`").cast(kind).alias(c))
+    return texts.select(*columns)
