@@ -22,20 +22,30 @@ def number_within_groups(
     out_col: str,
     chunk: int = DEFAULT_CHUNK,
     extra: DataFrame | None = None,
+    copies: bool = False,
+    first: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = 1-based position of each row within its group in
     ascending ``order_col`` (an integral, unique-within-group key).
 
     ``extra`` is an optional per-group table joined to the chunk offsets, so its
-    columns reach every row through the same (group, chunk) join."""
+    columns reach every row through the same (group, chunk) join.  With ``copies``,
+    rows may repeat, and one row of each position is kept.  ``first`` keeps the
+    first rows of each group; chunks that start beyond them are never numbered."""
     chunked = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
+    if copies:
+        # Dealt by chunk, so that removing copies and numbering share one exchange.
+        chunked = chunked.repartition(*group_cols, "_chunk").dropDuplicates([*group_cols, "_chunk", order_col])
     counts = chunked.groupBy(*group_cols, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if first is not None:
+        offsets = offsets.filter(F.col("_offset") < first)
     if extra is not None:
         offsets = offsets.join(extra, group_cols, "left")
     joined = chunked.join(offsets, [*group_cols, "_chunk"], "inner")
     inside = Window.partitionBy(*group_cols, "_chunk").orderBy(order_col)
-    return joined.withColumn(out_col, (F.col("_offset") + F.row_number().over(inside)).cast("bigint")).drop(
-        "_chunk", "_offset"
-    )
+    numbered = joined.withColumn(out_col, (F.col("_offset") + F.row_number().over(inside)).cast("bigint"))
+    if first is not None:
+        numbered = numbered.filter(F.col(out_col) <= first)
+    return numbered.drop("_chunk", "_offset")

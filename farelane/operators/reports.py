@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farelane.config import FEED_COLUMNS, ORDER_COLUMN, PICKUP
 from farelane.functions.times import week_start
+from farelane.session import broadcast_if_small, materialize
 
 ROUTE: tuple[str, ...] = ("PULocationID", "DOLocationID")
 
@@ -108,9 +109,9 @@ def route_fare_outliers(valid: DataFrame, min_trips: int = 30, z_limit: float =
     """Trips whose fare per mile is more than ``z_limit`` population standard
     deviations from their route's mean, for routes with ``min_trips`` or more.
 
-    Route statistics are one aggregate (bounded by the zone pairs) joined back to
-    the trips, so a hot route is never gathered into one task."""
-    stats = (
+    Route statistics are one aggregate, bounded by the zone pairs.  They are stored
+    and, if small, broadcast to the trips, so no trip is shuffled by its route."""
+    stats = materialize(
         valid.groupBy(*ROUTE)
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -120,7 +121,7 @@ def route_fare_outliers(valid: DataFrame, min_trips: int = 30, z_limit: float =
         .filter((F.col("_n") >= min_trips) & (F.col("route_std") > 0))
         .drop("_n")
     )
-    joined = valid.select(ORDER_COLUMN, *ROUTE, "fare_per_mile").join(stats, list(ROUTE), "inner")
+    joined = valid.select(ORDER_COLUMN, *ROUTE, "fare_per_mile").join(broadcast_if_small(stats), list(ROUTE), "inner")
     dev = F.col("fare_per_mile") - F.col("route_mean")
     return joined.filter(F.abs(dev) > F.lit(z_limit) * F.col("route_std")).select(
         ORDER_COLUMN, *ROUTE, "fare_per_mile", "route_mean", "route_std", (dev / F.col("route_std")).alias("z_score")

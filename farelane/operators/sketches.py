@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farelane.config import ORDER_COLUMN
 from farelane.operators.reports import ROUTE, _with_borough, pickup_month
+from farelane.session import broadcast_if_small, materialize
 
 
 def approx_distinct_routes(valid: DataFrame, zones: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -87,10 +88,11 @@ def values_at_ranks(
 
     ``wanted`` maps an output name to ``(q, rank)``: ``rank`` is an expression of
     the group size ``n`` near ``q * n``.  A quantile sketch (rank error at most
-    ``n / accuracy``) brackets the wanted rank between two data values; one
-    aggregate counts rows below the bracket, and only rows inside it, a small
-    share of the group, are ranked by a window over (group, output).  Raises if
-    a bracket misses its rank, which the sketch's guarantee rules out."""
+    ``n / accuracy``) brackets the wanted rank between two data values.  The
+    brackets, one row per group, are broadcast if small, so rows stay where they
+    are; a second pass counts the rows below each bracket and those at each value
+    inside it, and only these counts are ranked.  Raises if a bracket misses its
+    rank, which the sketch's guarantee rules out."""
     keys = [group] if isinstance(group, str) else list(group)
     names = list(wanted)
     probes = []
@@ -99,38 +101,36 @@ def values_at_ranks(
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probes, accuracy).alias("_probe")
     )
-    bounds = stats.select(
-        *keys,
-        "n",
-        *[F.col("_probe")[2 * i].alias(f"_lo_{name}") for i, name in enumerate(names)],
-        *[F.col("_probe")[2 * i + 1].alias(f"_hi_{name}") for i, name in enumerate(names)],
+    bounds = materialize(
+        stats.select(
+            *keys,
+            "n",
+            *[F.col("_probe")[2 * i].alias(f"_lo_{name}") for i, name in enumerate(names)],
+            *[F.col("_probe")[2 * i + 1].alias(f"_hi_{name}") for i, name in enumerate(names)],
+            *[wanted[name][1].cast("bigint").alias(f"_rank_{name}") for name in names],
+        )
     )
-    bounds = bounds.select(
-        "*", *[wanted[name][1].cast("bigint").alias(f"_rank_{name}") for name in names]
+    brackets = broadcast_if_small(bounds)
+
+    def place(name: str) -> Column:
+        """Where a row lies for one output: below the bracket (null) or at a value inside."""
+        below = F.lit(None).cast(df.schema[value].dataType)
+        at = F.when(F.col(value) >= F.col(f"_lo_{name}"), F.col(value)).otherwise(below)
+        return F.when(F.col(value) <= F.col(f"_hi_{name}"), F.struct(F.lit(name).alias("target"), at.alias("at")))
+
+    placed = df.select(*keys, value).join(brackets, keys).select(
+        *keys, F.explode(F.array(*[place(name) for name in names])).alias("_place")
     )
-    rows = df.select(*keys, value).join(bounds, keys)
-    below = rows.groupBy(*keys).agg(
-        *[F.count_if(F.col(value) < F.col(f"_lo_{name}")).alias(f"_below_{name}") for name in names]
+    counted = (
+        placed.filter(F.col("_place").isNotNull())
+        .groupBy(*keys, F.col("_place.target").alias("_target"), F.col("_place.at").alias("_at"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    inside = rows.select(
-        *keys,
-        value,
-        F.explode(
-            F.array(
-                *[
-                    F.when(F.col(value).between(F.col(f"_lo_{name}"), F.col(f"_hi_{name}")), F.lit(name))
-                    for name in names
-                ]
-            )
-        ).alias("_target"),
-    ).filter(F.col("_target").isNotNull())
-    w = Window.partitionBy(*keys, "_target").orderBy(value)
-    ranked = inside.withColumn("_rn", F.row_number().over(w)).join(below, keys).join(bounds, keys)
-    hit = None
-    for name in names:
-        cond = (F.col("_target") == name) & (F.col(f"_below_{name}") + F.col("_rn") == F.col(f"_rank_{name}"))
-        hit = cond if hit is None else hit | cond
-    found = ranked.filter(hit).groupBy(*keys).pivot("_target", names).agg(F.first(value))
+    in_order = Window.partitionBy(*keys, "_target").orderBy(F.col("_at").asc_nulls_first())
+    rank = F.coalesce(*[F.when(F.col("_target") == name, F.col(f"_rank_{name}")) for name in names])
+    ranked = counted.withColumn("_up_to", F.sum("_rows").over(in_order)).join(brackets, keys)
+    hit = F.col("_at").isNotNull() & rank.between(F.col("_up_to") - F.col("_rows") + 1, F.col("_up_to"))
+    found = ranked.filter(hit).groupBy(*keys).pivot("_target", names).agg(F.first("_at"))
     out = bounds.select(*keys, "n").join(found, keys, "left")
     # Checked while the result is computed, not by a second pass.
     missed = F.raise_error(F.lit("a quantile bracket missed its rank; raise the sketch accuracy"))

@@ -230,10 +230,10 @@ def feed_row_count_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_head_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first 1,000 records of each landed export file, before cleaning."""
-    from farelane.sources.feed_lines import feed_records, head_records
+    from farelane.sources.feed_lines import head_records
     from farelane.sources.tables import read_csv_lines
 
-    return head_records(feed_records(read_csv_lines(spark, source_dir)))
+    return head_records(read_csv_lines(spark, source_dir))
 
 
 def rejection_summary_by_file(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Largest table, in rows, that is shipped to every executor instead of shuffling the other side.
+BROADCAST_ROW_LIMIT = 1_000_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and work tables.
@@ -37,6 +41,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``table``, marked for a broadcast join if a count finds at most ``limit`` rows.
+
+    Pass a materialized or stored table, as it is counted here and read again by the join."""
+    return F.broadcast(table) if table.count() <= limit else table
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for tables the jobs publish (Spark's ``spark.sql.warehouse.dir``)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

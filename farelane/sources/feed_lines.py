@@ -20,6 +20,7 @@ from farelane.config import (
 )
 from farelane.functions.values import is_missing_token, to_decimal, to_integral
 from farelane.operators.ordinal import number_within_groups
+from farelane.session import broadcast_if_small, materialize
 
 # Parser options: RFC 4180 quoting (a quote inside a quoted field is doubled),
 # and no whitespace trimming, so field text stays as delivered.
@@ -77,23 +78,28 @@ def typed_value(name: str, raw: Column) -> Column:
     return F.when(~is_missing_token(raw), raw)
 
 
-def feed_records(lines: DataFrame, columns: tuple[str, ...] = FEED_COLUMNS) -> DataFrame:
+def feed_records(lines: DataFrame, columns: tuple[str, ...] = FEED_COLUMNS, first: int | None = None) -> DataFrame:
     """Typed records of every landed file: ``file_name, record_no`` and the feed
-    columns.  ``record_no`` numbers a file's records from 1 in line order."""
-    distinct = unique_lines(lines.select("file_name", "line_no", "line"))
-    headers = file_headers(distinct)
-    # Copies of a file are identical, so the widest header can be found on the
-    # raw lines with a map-side-combined aggregate, without the de-duplicating shuffle.
-    width = header_width(file_headers(lines.select("file_name", "line_no", "line")))
+    columns.  ``record_no`` numbers a file's records from 1 in line order.
+    ``first`` keeps each file's first records only.
+
+    Headers need no removal of repeated lines, so they come from one aggregate and
+    are broadcast if few; the text of the lines is exchanged once."""
+    raw = lines.select("file_name", "line_no", "line")
+    headers = materialize(file_headers(raw))
+    width = header_width(headers)
     # Per file, once: where each wanted column sits in the header (0 = absent).
     names = _fields(F.col("_header"), width)
     positions = headers.select(
         "file_name", *[F.array_position(names, name).cast("int").alias(f"_pos_{name}") for name in columns]
     )
-    records = distinct.join(headers.select("file_name", "_header_no"), "file_name").filter(
+    starts = broadcast_if_small(headers.select("file_name", "_header_no"))
+    records = raw.join(starts, "file_name").filter(
         (F.col("line_no") > F.col("_header_no")) & ~is_blank(F.col("line"))
     )
-    numbered = number_within_groups(records.drop("_header_no"), ["file_name"], "line_no", "record_no", extra=positions)
+    numbered = number_within_groups(
+        records.drop("_header_no"), ["file_name"], "line_no", "record_no", extra=positions, copies=True, first=first
+    )
     with_fields = numbered.select(
         "file_name", "record_no", _fields(F.col("line"), width).alias("_fields"),
         *[f"_pos_{name}" for name in columns],
@@ -111,21 +117,21 @@ def feed_records(lines: DataFrame, columns: tuple[str, ...] = FEED_COLUMNS) -> D
 
 
 def file_row_counts(
-    lines: DataFrame, min_rows: int = DEFAULT_SAMPLE.min_rows, max_rows: int = DEFAULT_SAMPLE.max_rows
+    lines: DataFrame, min_rows: int = DEFAULT_SAMPLE.min_rows, max_rows: int | None = DEFAULT_SAMPLE.max_rows
 ) -> DataFrame:
     """Per distinct file: ``data_rows`` (non-blank lines after the header) and
-    whether ``min_rows <= data_rows <= max_rows``.  One aggregate, no numbering."""
-    distinct = unique_lines(lines.select("file_name", "line_no", "line"))
-    per_file = distinct.groupBy("file_name").agg(F.count_if(~is_blank(F.col("line"))).alias("_non_blank"))
+    whether it lies between ``min_rows`` and ``max_rows`` (None: no upper limit).
+    Only line numbers and a flag are exchanged, not the text."""
+    flags = lines.select("file_name", "line_no", is_blank(F.col("line")).alias("_blank"))
+    per_file = unique_lines(flags).groupBy("file_name").agg(F.count_if(~F.col("_blank")).alias("_non_blank"))
     data_rows = F.greatest(F.col("_non_blank") - 1, F.lit(0)).cast("bigint")
-    return per_file.select(
-        "file_name", data_rows.alias("data_rows"), data_rows.between(min_rows, max_rows).alias("passed")
-    )
+    passed = data_rows >= min_rows if max_rows is None else data_rows.between(min_rows, max_rows)
+    return per_file.select("file_name", data_rows.alias("data_rows"), passed.alias("passed"))
 
 
-def head_records(records: DataFrame, limit: int = DEFAULT_SAMPLE.row_limit) -> DataFrame:
+def head_records(lines: DataFrame, limit: int = DEFAULT_SAMPLE.row_limit) -> DataFrame:
     """The first ``limit`` records of each file, before any cleaning."""
-    return records.filter(F.col("record_no") <= limit)
+    return feed_records(lines, first=limit)
 
 
 def gated_records(records: DataFrame, counts: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def test_gate_boundaries(spark):
         "zero.csv": (0, False), "n99.csv": (99, False), "n100.csv": (100, True),
         "n1000.csv": (1000, True), "n1001.csv": (1001, False), "blank.csv": (0, False),
     }
-    capped = head_records(feed_records(lines)).groupBy("file_name").count().collect()
+    capped = head_records(lines).groupBy("file_name").count().collect()
     assert {r.file_name: r["count"] for r in capped} == {"n99.csv": 99, "n100.csv": 100, "n1000.csv": 1000, "n1001.csv": 1000}
 
 

@@ -17,11 +17,14 @@ from farelane.plans.star_load import (
     parquet_reader,
     parquet_writer,
     run_sample_star_load,
+    run_tolerant_stage_load,
     run_tolerant_star_load,
     run_trip_star_load,
 )
 from farelane.sources.jdbc import DERBY_DRIVER, derby_url, jdbc_reader, jdbc_writer
-from farelane.sources.tables import read_trip_records
+from farelane.sources.feed_lines import feed_records, file_row_counts
+from farelane.sources.tables import read_csv_lines, read_trip_records
+from farelane.streaming import trip_streams
 from tests.compare import assert_same_rows
 from tests.fixtures import boundary_trips
 
@@ -77,33 +80,88 @@ def test_csv_export_keeps_null_apart_from_empty_text(spark, scratch_dir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
 
 
+def _merged_star(spark, root):
+    return {n: _multiset(star_load.read_merged(spark, root, n)) for n in ("dim_time", "dim_payment", "fact_trips")}
+
+
 def test_incremental_merge_keeps_ids_and_is_idempotent(spark, sf_small, scratch_dir):
     root = os.path.join(scratch_dir, "merged")
     raw = read_trip_records(spark, sf_small)
     cutoff = F.lit("2018-07-01 00:00:00").cast("timestamp_ntz")
     star_load.start_star_state(spark, root, raw.filter(F.col("landed_at") < cutoff))
-    before = {name: _multiset(spark.read.parquet(f"{root}/{name}")) for name in ("dim_time", "dim_payment")}
+    before = _merged_star(spark, root)
     star_load.merge_into_star(spark, root, raw.filter(F.col("landed_at") >= cutoff))
-    after = {name: _multiset(spark.read.parquet(f"{root}/{name}")) for name in ("dim_time", "dim_payment")}
-    for name in before:
+    after = _merged_star(spark, root)
+    for name in ("dim_time", "dim_payment"):
         assert set(before[name]) <= set(after[name])
         ids = sorted(r[-1] for r in after[name])
         assert ids == list(range(1, len(ids) + 1))
-    merged_fact = spark.read.parquet(f"{root}/fact_trips").select(*FACT_COLUMNS)
+    merged_fact = star_load.read_merged(spark, root, "fact_trips").select(*FACT_COLUMNS)
     # Without ids the merged fact equals the fact over all rows.
     measures = FACT_COLUMNS[2:]
     assert _multiset(merged_fact, measures) == _multiset(stages.fact_trips(spark, sf_small), measures)
     # Ids resolve: every fact key is in its dimension.
-    dims = {n: spark.read.parquet(f"{root}/{n}") for n in ("dim_time", "dim_payment")}
-    assert merged_fact.join(dims["dim_time"], "time_id", "left_anti").count() == 0
-    assert merged_fact.join(dims["dim_payment"], "payment_id", "left_anti").count() == 0
+    for name, key in (("dim_time", "time_id"), ("dim_payment", "payment_id")):
+        assert merged_fact.join(star_load.read_merged(spark, root, name), key, "left_anti").count() == 0
     # Merging the same files again changes nothing.
     star_load.merge_into_star(spark, root, raw.filter(F.col("landed_at") >= cutoff))
-    assert _multiset(spark.read.parquet(f"{root}/fact_trips")) == _multiset(
-        spark.read.parquet(f"{root}/fact_trips")
-    )
-    assert _multiset(spark.read.parquet(f"{root}/fact_trips").select(*FACT_COLUMNS)) == _multiset(merged_fact)
-    assert {n: _multiset(spark.read.parquet(f"{root}/{n}")) for n in before} == after
+    assert _merged_star(spark, root) == after
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_merge_repeats_after_a_stop(spark, sf_small, scratch_dir, monkeypatch, writes):
+    root = os.path.join(scratch_dir, "stopped")
+    raw = read_trip_records(spark, sf_small)
+    cutoff = F.lit("2018-02-01 00:00:00").cast("timestamp_ntz")
+    early, late = raw.filter(F.col("landed_at") < cutoff), raw.filter(F.col("landed_at") >= cutoff)
+    star_load.start_star_state(spark, root, early)
+    before = _merged_star(spark, root)
+    write, done = trip_streams._write_batch_partition, []
+
+    def failing(df, path, batch_id):
+        if len(done) == writes:
+            raise OSError("stopped")
+        done.append(path)
+        write(df, path, batch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(trip_streams, "_write_batch_partition", failing)
+        with pytest.raises(OSError):
+            star_load.merge_into_star(spark, root, late)
+    assert _merged_star(spark, root) == before
+    star_load.merge_into_star(spark, root, late)
+    whole = os.path.join(scratch_dir, "whole")
+    star_load.start_star_state(spark, whole, early)
+    star_load.merge_into_star(spark, whole, late)
+    assert _merged_star(spark, root) == _merged_star(spark, whole)
+
+
+def test_tolerant_load_of_a_stage_without_pickup(spark, sf_small, scratch_dir):
+    root = os.path.join(scratch_dir, "no-pickup")
+    stage = valid_trips(read_trip_records(spark, sf_small)).drop("tpep_pickup_datetime")
+    result = run_tolerant_stage_load(stage, parquet_writer(root), parquet_reader(spark, root))
+    assert result.fact.columns == ["payment_id", "fare_amount", "trip_distance", "passenger_count"]
+    empty = spark.read.parquet(f"{root}/dim_time")
+    assert empty.count() == 0 and empty.columns == ["hour", "day", "is_weekend", "time_id"]
+    assert_same_rows(spark.read.parquet(f"{root}/dim_payment"), stages.DIM_PAYMENT_SQL, sf_small)
+    assert result.table_counts["fact_trips"] == stage.count()
+
+
+def test_exports_load_without_truncated_files(spark, sf_small, scratch_dir):
+    root = os.path.join(scratch_dir, "exports")
+    lines = read_csv_lines(spark, sf_small)
+    sizes = {r.file_name: r.data_rows for r in file_row_counts(lines).collect()}
+    fact = star_load.export_star_load(spark, sf_small, target=root)
+    truncated = {r.file_name: r.data_rows for r in spark.read.parquet(f"{root}/truncated_files").collect()}
+    assert truncated == {name: n for name, n in sizes.items() if n < 100}
+    # The same star from the records of the other files, numbered in order of file and record.
+    records = feed_records(lines).toPandas()
+    records = records[~records.file_name.isin(truncated)].sort_values(["file_name", "record_no"])
+    records.insert(0, "row_ord", range(1, len(records) + 1))
+    kept = os.path.join(scratch_dir, "kept")
+    os.mkdir(kept)
+    records.to_parquet(f"{kept}/trip_records.parquet")
+    assert_same_rows(fact, stages.FACT_TRIPS_SQL, kept)
 
 
 def test_tolerant_load_without_payment(spark, sf_small, scratch_dir):
