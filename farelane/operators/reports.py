@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.config import FEED_COLUMNS, ORDER_COLUMN, PICKUP
-from farelane.functions.times import week_start
+from farelane.config import DROPOFF, FEED_COLUMNS, ORDER_COLUMN, PICKUP
+from farelane.functions.times import floor_hour, micros_between, parse_feed_time, week_start
 from farelane.session import broadcast_if_small, materialize
 
 ROUTE: tuple[str, ...] = ("PULocationID", "DOLocationID")
@@ -409,3 +409,92 @@ def vendor_clock_fault_rate(raw: DataFrame, year: int = 2018) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_if(fault).alias("clock_faults")
     )
     return agg.withColumn("fault_share", F.col("clock_faults") / F.col("rows"))
+
+
+def revenue_arrival_triangle(rows: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup month and landing month, with running totals.
+
+    ``rows`` are valid trips as landed; re-sent copies count once, when the first
+    landed.  The running totals are over months, not trips."""
+    kept = rows.groupBy(*copy_key()).agg(F.min_by("landed_at", ORDER_COLUMN).alias("landed_at"))
+    monthly = kept.groupBy(
+        F.trunc(F.to_date(parse_feed_time(PICKUP)), "month").alias("pickup_month"),
+        F.trunc(F.to_date("landed_at"), "month").alias("landed_month"),
+    ).agg(F.count(F.lit(1)).alias("trips"), F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"))
+    month = Window.partitionBy("pickup_month")
+    so_far = month.orderBy("landed_month")
+    return monthly.select(
+        "*",
+        F.sum("trips").over(so_far).alias("trips_to_date"),
+        F.sum("revenue").over(so_far).alias("revenue_to_date"),
+        (F.sum("trips").over(so_far) / F.sum("trips").over(month)).alias("landed_share"),
+    )
+
+
+def fleet_peak_by_hour(rows: DataFrame, start: str, hours: int) -> DataFrame:
+    """Per clock hour from ``start``: the most trips under way at once, the first
+    instant with that many, and the average number under way.
+
+    ``rows`` are valid trips as landed; re-sent copies count once.  Pickups and
+    dropoffs are summed per instant first, so everything ordered works on at most
+    one row per second of the period, however many trips there are."""
+    first = F.lit(start).cast("timestamp_ntz")
+    end = F.timestamp_add("HOUR", F.lit(hours), first)
+    trips = rows.select(*copy_key()).distinct()
+    # What began before the period is under way from its start.
+    steps = trips.select(
+        F.explode(
+            F.array(
+                F.struct(F.greatest(parse_feed_time(PICKUP), first).alias("at"), F.lit(1).alias("step")),
+                F.struct(F.greatest(parse_feed_time(DROPOFF), first).alias("at"), F.lit(-1).alias("step")),
+            )
+        ).alias("_s")
+    ).select("_s.*")
+    hour_starts = rows.sparkSession.range(hours).select(
+        F.timestamp_add("HOUR", F.col("id").cast("int"), first).alias("at"), F.lit(0).alias("step")
+    )
+    instants = (
+        steps.filter(F.col("at") < end).unionByName(hour_starts).groupBy("at").agg(F.sum("step").alias("step"))
+        .withColumn("hour_start", floor_hour("at"))
+    )
+    instants = materialize(instants)
+    # One row per hour: how many trips are under way as it begins.
+    earlier = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    carried = instants.groupBy("hour_start").agg(F.sum("step").alias("_net")).select(
+        "hour_start", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_carried")
+    )
+    within = Window.partitionBy("hour_start").orderBy("at")
+    next_at = F.coalesce(F.lead("at").over(within), F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")))
+    levels = instants.join(carried, "hour_start").select(
+        "hour_start", "at", (F.col("_carried") + F.sum("step").over(within)).alias("level"), next_at.alias("until")
+    )
+    return levels.groupBy("hour_start").agg(
+        F.max("level").alias("peak_trips"),
+        F.min_by("at", F.struct(-F.col("level"), F.col("at"))).alias("peak_at"),
+        (F.sum(F.col("level") * micros_between("at", "until")) / F.lit(3.6e9)).alias("avg_trips"),
+    )
+
+
+def feed_column_profile(raw: DataFrame) -> DataFrame:
+    """Per feed column: nulls, non-finite values, exact distinct values and finite range.
+
+    One pass; distinct values are first reduced on each executor."""
+    types = dict(raw.dtypes)
+    measures = []
+    for name in FEED_COLUMNS:
+        value = F.col(name)
+        infinite = F.isnan(value) | (F.abs(value) == float("inf")) if types[name] == "double" else F.lit(False)
+        number = F.lit(None) if types[name] == "string" else F.when(~infinite, value)
+        measures += [
+            F.count_if(value.isNull()).alias(f"nulls_{name}"),
+            F.count_if(infinite).alias(f"non_finite_{name}"),
+            F.count_distinct(value).alias(f"distinct_values_{name}"),
+            F.min(number.cast("double")).alias(f"min_value_{name}"),
+            F.max(number.cast("double")).alias(f"max_value_{name}"),
+        ]
+    facts = ("nulls", "non_finite", "distinct_values", "min_value", "max_value")
+    rows = [
+        F.struct(F.lit(name).alias("column_name"), *[F.col(f"{fact}_{name}").alias(fact) for fact in facts])
+        for name in FEED_COLUMNS
+    ]
+    return raw.agg(*measures).select(F.inline(F.array(*rows)))

@@ -169,3 +169,26 @@ def zone_speed_percentiles_by_hour(valid: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of speed per pickup zone and hour: the
     congestion view of each zone through the day."""
     return speed_percentiles(valid, ["PULocationID", "pickup_hour"])
+
+
+def borough_pair_trip_times(valid: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and exact median minutes for every ordered pair of boroughs and pickup
+    hour, pairs and hours without trips included."""
+    pair = ["pickup_borough", "dropoff_borough", "pickup_hour"]
+    lookup = broadcast_if_small(zones.select("LocationID", "Borough"))
+    named = valid.select(*ROUTE, "pickup_hour", "trip_duration_minutes")
+    for zone, borough in zip(ROUTE, pair):
+        named = named.join(lookup.select(F.col("LocationID").alias(zone), F.col("Borough").alias(borough)), zone)
+    n = F.col("n")
+    middle = {"mid_lo": (0.5, F.floor((n + 1) / 2)), "mid_hi": (0.5, F.floor(n / 2) + 1)}
+    medians = values_at_ranks(named, pair, "trip_duration_minutes", middle)
+    # The few borough names, paired within one row.
+    grid = (
+        zones.agg(F.collect_set("Borough").alias("_names"))
+        .select(F.explode("_names").alias(pair[0]), "_names")
+        .select(pair[0], F.explode("_names").alias(pair[1]))
+        .select(*pair[:2], F.explode(F.sequence(F.lit(0), F.lit(23))).alias(pair[2]))
+    )
+    return grid.join(medians, pair, "left").select(
+        *pair, F.coalesce("n", F.lit(0)).alias("trips"), ((F.col("mid_lo") + F.col("mid_hi")) / 2).alias("median_minutes")
+    )

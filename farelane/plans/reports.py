@@ -452,3 +452,84 @@ def route_connected_components(spark: SparkSession, source_dir: str) -> DataFram
     nodes = read_taxi_zones(spark, source_dir).select(F.col("LocationID").alias("node"))
     parts = connected_components(route_links(_valid(spark, source_dir), 20), nodes)
     return parts.select(F.col("node").alias("LocationID"), "component_id", "component_size")
+
+
+def _valid_as_landed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return with_validity(read_trip_records(spark, source_dir)).filter("_valid")
+
+
+def revenue_arrival_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each pickup month's revenue had landed by each later month."""
+    return R.revenue_arrival_triangle(_valid_as_landed(spark, source_dir))
+
+
+def fleet_peak_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most trips under way at once in every hour of 2018."""
+    return R.fleet_peak_by_hour(_valid_as_landed(spark, source_dir), "2018-01-01 00:00:00", 8760)
+
+
+def feed_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, non-finite and distinct values and the range of every feed column."""
+    return R.feed_column_profile(read_trip_records(spark, source_dir))
+
+
+def zone_pair_trip_time_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median trip minutes between every pair of boroughs by hour of day."""
+    from farelane.operators.sketches import borough_pair_trip_times
+
+    return borough_pair_trip_times(_valid(spark, source_dir), read_taxi_zones(spark, source_dir))
+
+
+# The valid trips without re-sent copies.
+_KEPT = f"SELECT * FROM valid WHERE row_ord IN (SELECT min(row_ord) FROM trip_records GROUP BY {_FEED})"
+
+REVENUE_ARRIVAL_TRIANGLE_SQL = _with_valid(f""", monthly AS (
+  SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
+         CAST(date_trunc('month', landed_at) AS DATE) AS landed_month,
+         CAST(count(*) AS BIGINT) AS trips, coalesce(sum(total_amount), 0e0) AS revenue
+  FROM ({_KEPT}) GROUP BY 1, 2
+)
+SELECT *, CAST(sum(trips) OVER so_far AS BIGINT) AS trips_to_date, sum(revenue) OVER so_far AS revenue_to_date,
+       sum(trips) OVER so_far / sum(trips) OVER (PARTITION BY pickup_month) AS landed_share
+FROM monthly WINDOW so_far AS (PARTITION BY pickup_month ORDER BY landed_month)""")
+
+FLEET_PEAK_BY_HOUR_SQL = _with_valid(f""", kept AS ({_KEPT}), hours AS (
+  SELECT unnest(generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-12-31 23:00:00', INTERVAL 1 HOUR)) AS hour_start
+), instants AS (
+  SELECT hour_start AS moment FROM hours UNION SELECT tpep_pickup_datetime FROM kept WHERE year(tpep_pickup_datetime) = 2018
+), levels AS (
+  SELECT moment, count(k.row_ord) AS level FROM instants
+  LEFT JOIN kept k ON k.tpep_pickup_datetime <= moment AND k.tpep_dropoff_datetime > moment GROUP BY moment
+), peaks AS (
+  SELECT date_trunc('hour', moment) AS hour_start, max(level) AS peak_trips, arg_min(moment, (-level, moment)) AS peak_at
+  FROM levels GROUP BY 1
+), shares AS (
+  SELECT hour_start, sum(date_diff('microsecond', greatest(hour_start, tpep_pickup_datetime),
+                         least(hour_start + INTERVAL 1 HOUR, tpep_dropoff_datetime))) / 3.6e9 AS avg_trips
+  FROM hours JOIN kept ON tpep_pickup_datetime < hour_start + INTERVAL 1 HOUR AND tpep_dropoff_datetime > hour_start
+  GROUP BY hour_start
+)
+SELECT hour_start, CAST(peak_trips AS BIGINT) AS peak_trips, peak_at, coalesce(avg_trips, 0e0) AS avg_trips
+FROM peaks LEFT JOIN shares USING (hour_start)""")
+
+
+def _profile_sql(name: str) -> str:
+    if name.startswith("tpep_") or name == "store_and_fwd_flag":
+        infinite, number = "false", "CAST(NULL AS DOUBLE)"
+    else:
+        infinite, number = f"NOT isfinite(CAST({name} AS DOUBLE))", f"CAST({name} AS DOUBLE)"
+    return f"""SELECT '{name}' AS column_name, CAST(count(*) - count({name}) AS BIGINT) AS nulls,
+  CAST(count(*) FILTER ({infinite}) AS BIGINT) AS non_finite, CAST(count(DISTINCT {name}) AS BIGINT) AS distinct_values,
+  min({number}) FILTER (NOT {infinite}) AS min_value, max({number}) FILTER (NOT {infinite}) AS max_value FROM trip_records"""
+
+
+FEED_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(name) for name in _FEED.split(", "))
+
+ZONE_PAIR_TRIP_TIME_MATRIX_SQL = _with_valid(""", boroughs AS (SELECT DISTINCT Borough FROM taxi_zones), named AS (
+  SELECT p.Borough AS a, d.Borough AS b, pickup_hour AS h, trip_duration_minutes AS minutes
+  FROM valid JOIN taxi_zones p ON p.LocationID = PULocationID JOIN taxi_zones d ON d.LocationID = DOLocationID
+)
+SELECT x.Borough AS pickup_borough, y.Borough AS dropoff_borough, CAST(hour AS INTEGER) AS pickup_hour,
+       CAST(count(minutes) AS BIGINT) AS trips, median(minutes) AS median_minutes
+FROM boroughs x CROSS JOIN boroughs y CROSS JOIN range(24) hours(hour)
+LEFT JOIN named ON a = x.Borough AND b = y.Borough AND h = hour GROUP BY ALL""")
