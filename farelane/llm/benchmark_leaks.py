@@ -5,7 +5,8 @@ of its kind.  The windows of five template words of all questions form a hash
 table that every task holds; the windows of a document join it by their hash.  A
 question is leaked if a document has at least three quarters of its windows and
 if its slots are filled consistently: wherever the question has one value, the
-document has one value, be it the same or another.
+document has one value, be it the same or another.  A document may hold a question
+many times with different values, so each occurrence is also judged by itself.
 """
 
 from __future__ import annotations
@@ -145,10 +146,31 @@ class LeakFinder:
             if len(enough):
                 pairs = rows.set_index(["text", "item"]).loc[enough.index]
                 for key, own in pairs.groupby(level=[0, 1]):
-                    if self._consistent(own["at"].to_numpy(), own["place"].to_numpy(), size, words):
+                    if self._occurs(own["at"].to_numpy(), own["place"].to_numpy(), int(self.totals[key[1]]), size, words):
                         leaks.append((int(key[0]), int(key[1]), float(enough[key])))
         return leaks
 
+    def _occurs(self, at: np.ndarray, place: np.ndarray, total: int, size: int, words: pa.Array) -> bool:
+        """Whether the windows found are consistent together, or those of one occurrence are and suffice.
+
+        The windows of an occurrence are shifted against the question by about the same distance."""
+        if self._consistent(at, place, size, words):
+            return True
+        shift = at - place
+        order = np.argsort(shift, kind="stable")
+        at, place, shift = at[order], place[order], shift[order]
+        slack = total // 4
+        shifts, exact = np.unique(shift, return_counts=True)
+        low, high = np.searchsorted(shift, shifts - slack), np.searchsorted(shift, shifts + slack, side="right")
+        for k in np.argsort(-exact, kind="stable"):
+            if 100 * (high[k] - low[k]) < MATCH_PERCENT * total:
+                continue
+            near = low[k] + np.argsort(np.abs(shift[low[k] : high[k]] - shifts[k]), kind="stable")
+            own = near[np.unique(place[near], return_index=True)[1]]  # the closest hit of each window
+            if 100 * len(own) >= MATCH_PERCENT * total and self._consistent(at[own], place[own], size, words):
+                return True
+        return False
+
     def _consistent(self, at: np.ndarray, place: np.ndarray, size: int, words: pa.Array) -> bool:
         """Whether each slot value of the question is one value in the text, too."""
         filled: dict[str, Counter] = defaultdict(Counter)

@@ -126,6 +126,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, item).collect()) == [2, 3, 4, 5]
 
 
+def test_leak_beside_the_same_question_with_other_values(spark):
+    question = "A shop sells 12 pens for 30 coins so how many coins do 48 pens cost there"  # made up for the test
+    item = spark.createDataFrame([(1, question)], "item_id long, text string")
+    others = [question.replace("12", str(n)).replace("30", str(n + 5)).replace("48", str(3 * n)) for n in (14, 17, 21)]
+    mixed = question.replace("12", "7").replace("30", "7").replace("48", "7")
+    docs = table(spark, [" ".join([*others, question]), "\n".join(others), " ".join(words(2, 60)), mixed])
+    assert sorted(r.doc_id for r in benchmark_leaks.find_leaks(docs, item).collect()) == [0, 1, 3]
+    assert [r.doc_id for r in benchmark_leaks.without_leaks(docs, item).collect()] == [2]
+
+
 def test_languages_of_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     found = language_id.document_languages(spark, sf_mid).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out")
