@@ -76,11 +76,13 @@ class Weights:
     tags: dict[str, float] = field(default_factory=dict)
 
     def of_word(self, around: tuple[str, ...]) -> float:
-        """Decided by the innermost element with a known weight.  What stands beside
-        the content costs little, as it may interrupt an article, but never joins it."""
-        inner = around[max((k for k, e in enumerate(around) if e in CONTENT), default=-1) + 1 :]
-        if any(is_boilerplate(e) for e in inner) or (inner == around and any(e.split(".")[0] == "header" for e in inner)):
+        """Decided by a mark around it, else by the innermost element with a known weight.
+        What stands beside the content costs little, as it may interrupt an article, but
+        never joins it."""
+        if is_beside(around):
             return -0.1
+        if is_marked(around):
+            return 1.0
         return next((self.words[e] for e in reversed(around) if e in self.words), 1.0)
 
     def of_tag(self, tag: str) -> float:
@@ -92,6 +94,21 @@ def is_boilerplate(element: str) -> bool:
     return name in BOILERPLATE or any(m in BOILERPLATE_NAMES for m in marks)
 
 
+def is_content(element: str) -> bool:
+    return element.split(".")[0] in CONTENT and not is_boilerplate(element)
+
+
+def is_marked(around: tuple[str, ...]) -> bool:
+    """Whether the page marks what stands within these elements as its content."""
+    return any(map(is_content, around))
+
+
+def is_beside(around: tuple[str, ...]) -> bool:
+    """Whether text within these elements stands beside the content, by the names of the elements alone."""
+    inner = around[max((k for k, e in enumerate(around) if is_content(e)), default=-1) + 1 :]
+    return any(is_boilerplate(e) for e in inner) or (inner == around and any(e.split(".")[0] == "header" for e in inner))
+
+
 def parse(page: str) -> Iterator[Piece]:
     """The page's tags and runs of text in order; comments, scripts and styles are left out."""
     around: list[str] = []
@@ -128,22 +145,25 @@ def main_text(page: str, weights: Weights) -> str:
         if total > best:
             best, region = total, (start, k + 1)
     read = []
-    for piece, score in list(zip(pieces, scores, strict=True))[slice(*region)]:
+    for piece in pieces[slice(*region)]:
         if piece.tag:
             read.append("" if piece.tag in INLINE else " ")
-        elif score >= 0:
+        elif not is_beside(piece.around):
             read.append(piece.text)
     return " ".join("".join(read).split())
 
 
 def count_labelled(page: str) -> Counter:
     """How many words each element holds, and how often each tag occurs, inside
-    and outside of the content that the page marks; nothing if it marks none."""
+    and outside of the content that the page marks; nothing if it marks none.  What
+    stands beside the content does not count: a list is no menu because menus are lists."""
     counts: Counter = Counter()
     marked = False
     for piece in parse(page):
-        inside = any(e in CONTENT for e in piece.around)
+        inside = is_marked(piece.around)
         marked |= inside
+        if is_beside(piece.around):
+            continue
         if piece.tag:
             counts["tag", piece.tag, inside] += 1
         elif piece.around:

@@ -52,6 +52,16 @@ def test_main_text(spark):
     assert [r.text for r in found] == [text, text, "", "", "", "", "Plain words only"]
 
 
+def test_lists_and_blocks_in_an_article_stay(spark):
+    # Made up for the test: lists and plain blocks stand mostly outside of articles.
+    body = "<p>Take these:</p><ul><li>Eggs</li><li>Flour and milk</li></ul><div>Mix it all well</div><p>Bake it.</p>"
+    menu = "<nav><ul>" + "<li>Some menu entry</li>" * 20 + "</ul></nav><div>" + "Terms of this site " * 20 + "</div>"
+    pages = [f'<body>{menu}<article class="post">{body}</article>{menu}</body>', *[f"<body>{menu}<article><p>Words of a text</p></article></body>"] * 5]
+    rows = spark.createDataFrame([(k, "u", p) for k, p in enumerate(pages)], SCHEMA)
+    found = main_text.extract_pages(rows, main_text.learn_weights(rows), ["page_id"]).orderBy("page_id").collect()
+    assert found[0].text == "Take these: Eggs Flour and milk Mix it all well Bake it."
+
+
 def test_archive_round_trip(spark):
     long, record = "long page " * 20, "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 4
     pages = [
