@@ -77,16 +77,16 @@ class Weights:
 
     def of_word(self, around: tuple[str, ...]) -> float:
         """Decided by a mark around it, else by the innermost element with a known weight.
-        What stands beside the content costs little, as it may interrupt an article, but
-        never joins it."""
+        What stands beside the content never joins it.  Within marked content it costs
+        nothing, however long it is, so that the text before and after it stays together."""
+        if is_marked(around):
+            return 0.0 if is_beside(around) else 1.0
         if is_beside(around):
             return -0.1
-        if is_marked(around):
-            return 1.0
         return next((self.words[e] for e in reversed(around) if e in self.words), 1.0)
 
-    def of_tag(self, tag: str) -> float:
-        return self.tags.get(tag, -0.5)
+    def of_tag(self, tag: str, around: tuple[str, ...]) -> float:
+        return 0.0 if is_marked(around) else self.tags.get(tag, -0.5)
 
 
 def is_boilerplate(element: str) -> bool:
@@ -136,7 +136,7 @@ def parse(page: str) -> Iterator[Piece]:
 def main_text(page: str, weights: Weights) -> str:
     """The content region's text: white space in a block is one space, and so is the end of a block."""
     pieces = list(parse(page))
-    scores = [weights.of_tag(p.tag) if p.tag else len(p.text.split()) * weights.of_word(p.around) for p in pieces]
+    scores = [weights.of_tag(p.tag, p.around) if p.tag else len(p.text.split()) * weights.of_word(p.around) for p in pieces]
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for k, score in enumerate(scores):
         if total <= 0:

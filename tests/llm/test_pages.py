@@ -62,6 +62,13 @@ def test_lists_and_blocks_in_an_article_stay(spark):
     assert found[0].text == "Take these: Eggs Flour and milk Mix it all well Bake it."
 
 
+def test_long_boxes_do_not_split_an_article():
+    # Made up for the test.
+    box = "<aside><ul>" + "<li>Beside the text</li>" * 200 + "</ul></aside>"
+    page = f"<nav>Home</nav><article><p>A short lead.</p>{box}<p>{'The body. ' * 30}</p>{box}<ul><li>The</li><li>end</li></ul></article><footer>Us</footer>"
+    assert main_text.main_text(page, main_text.Weights()) == "A short lead. " + "The body. " * 30 + "The end"
+
+
 def test_archive_round_trip(spark):
     long, record = "long page " * 20, "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 4
     pages = [
