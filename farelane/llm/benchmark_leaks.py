@@ -1,8 +1,11 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: each number, name and unit is replaced by a placeholder
-of its kind.  The windows of five template words of all questions form a hash
-table that every task holds; the windows of a document join it by their hash.  A
+of its kind.  Whether a capital letter makes a name is not always plain, so a
+text has up to three readings: names by their place in a sentence, every capitalised
+word as a name, and none.  The windows of five template words of all questions form a hash
+table that every task holds; the windows of a document join it by their hash, in any
+reading, and a joined window must fit word by word.  A
 question is leaked if a document has at least three quarters of its windows and
 if its slots are filled consistently: wherever the question has one value, the
 document has one value, be it the same or another.  A document may hold a question
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,12 +41,14 @@ UNITS = (
     "mm cm m km in inch inches ft foot feet yd yard yards mile miles g kg mg lb lbs oz ounce ounces ton tons tonne tonnes "
     "ml cl l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hr hour hours day days week "
     "weeks month months year years usd eur gbp dollar dollars euro euros cent cents percent % ° kmh mph hz khz mhz ghz w kw "
-    "kwh v volt volts a amp amps j kj cal kcal pa bar k c f"
+    "kwh v volt volts a amp amps j kj cal kcal pa bar k c f °c °f"
 ).split()
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”‘’«»…–—¿¡"
 _NUMBER = r"^[+\-$€£(\"']*\d[\d.,:/]*[%)\"'.,;:!?]*$"
 _NAME = r"^[\"'(“‘«]*\p{Lu}\p{Ll}"
+#: A unit written right behind its number, which is then read as a word of its own.
+_ATTACHED = rf"(\d)((?i:{'|'.join(sorted((u for u in UNITS if u != '%'), key=len, reverse=True))})(?:[^\pL\pN]|$))"
 _SENTENCE_END = r"[.!?:…][\"')”’»]*$"
 _BATCH_BYTES = 3 << 20
 
@@ -51,20 +57,39 @@ _OTHER, _NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT = range(4)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Read(NamedTuple):
+    """Template words of texts in three readings, where each text's words end, and the words themselves."""
+
+    placed: np.ndarray
+    capital: np.ndarray
+    plain: np.ndarray
+    ends: np.ndarray
+    words: pa.Array
+
+
 class Templates:
     """Template words of texts, as numbers, over the vocabulary of some questions."""
 
-    def __init__(self, questions: list[str]):
-        words = pc.ascii_split_whitespace(pa.array(questions, pa.string())).flatten()
-        self.vocabulary = pc.unique(self._core(words))
+    def __init__(self, questions: pa.Array):
+        self.vocabulary = pc.unique(self._core(self._split(questions).flatten()))
+        self.names = np.zeros(len(self.vocabulary) + 4, bool)
+        # A word is a name at the start of a sentence if it mostly is one within sentences.
+        read = self.of(questions)
+        named = np.bincount(read.plain[read.placed == _NAME_SLOT].astype(np.int64), minlength=len(self.names))
+        common = np.bincount(read.plain[read.capital != _NAME_SLOT].astype(np.int64), minlength=len(self.names))
+        self.names = named > common
+
+    @staticmethod
+    def _split(texts: pa.Array) -> pa.Array:
+        texts = pc.replace_substring_regex(texts, _ATTACHED, r"\1 \2")
+        return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
 
     @staticmethod
     def _core(words: pa.Array) -> pa.Array:
         return pc.utf8_lower(pc.utf8_trim(words, _PUNCTUATION))
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The template words of all texts, where each text's words end, and the words themselves."""
-        lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    def of(self, texts: pa.Array) -> Read:
+        lists = self._split(texts)
         ends = lists.offsets.to_numpy()
         coded = lists.flatten().dictionary_encode()
         words = coded.dictionary
@@ -79,27 +104,34 @@ class Templates:
         unit = pc.is_in(core, value_set=pa.array(UNITS)).to_numpy(zero_copy_only=False)
         name, closes = matches(_NAME), matches(_SENTENCE_END)
         at = coded.indices.to_numpy()
-        template = np.where(number, _NUMBER_SLOT, known)[at].astype(np.uint64)
+        plain = np.where(number, _NUMBER_SLOT, known)[at].astype(np.uint64)
+        placed, capital = plain.copy(), plain.copy()
         if len(at):
             # A capital letter marks a name only within a sentence, a unit only follows a number.
             after = np.concatenate([[0], at[:-1]])
             inside = ~closes[after]
             first = ends[:-1][np.diff(ends) > 0] - ends[0]
             inside[first] = False
-            template[name[at] & inside] = _NAME_SLOT
+            placed[name[at] & (inside | self.names[known][at])] = _NAME_SLOT
+            capital[name[at]] = _NAME_SLOT
             follows = number[after]
             follows[first] = False
-            template[unit[at] & follows] = _UNIT_SLOT
-        return template, ends[1:] - ends[0], coded
+            for template in (placed, capital, plain):
+                template[unit[at] & follows] = _UNIT_SLOT
+        return Read(placed, capital, plain, ends[1:] - ends[0], coded)
 
 
-def _windows(template: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the windows of ``size`` known words within a text."""
+def _windows(template: np.ndarray, ends: np.ndarray, size: int, other: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the windows of ``size`` known words within a text, or
+    only of those that differ from the reading ``other``."""
     n = len(template) - size + 1
     if n <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     unknown = np.concatenate([[0], np.cumsum(template == _OTHER)])
     whole = unknown[size:] == unknown[:-size]
+    if other is not None:
+        differs = np.concatenate([[0], np.cumsum(template != other)])
+        whole &= differs[size:] != differs[:-size]
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     at = np.flatnonzero(whole & (text[:n] == text[size - 1 :]))
     hashes = np.zeros(len(at), np.uint64)
@@ -108,37 +140,65 @@ def _windows(template: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndar
     return hashes, at
 
 
+def _all_windows(read: Read, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the windows in every reading."""
+    found = [_windows(read.placed, read.ends, size), *(_windows(t, read.ends, size, read.placed) for t in (read.capital, read.plain))]
+    return np.concatenate([h for h, _ in found]), np.concatenate([at for _, at in found])
+
+
 class LeakFinder:
     """The window table of a set of questions."""
 
     def __init__(self, questions: list[str]):
-        self.templates = Templates(questions)
-        template, ends, words = self.templates.of(pa.array(questions, pa.string()))
-        self._template, self._words = template, words.dictionary_decode().to_pylist()
+        texts = pa.array(questions, pa.string())
+        self.templates = Templates(texts)
+        read = self.templates.of(texts)
+        ends = read.ends
+        self._plain, self._words = read.plain, read.words.dictionary_decode().to_pylist()
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         lengths = ends - starts
+        # Without a plain word only the names themselves tell a question.
+        worded = np.concatenate([[0], np.cumsum(read.capital > _UNIT_SLOT)])
+        worded = worded[ends] > worded[starts]
+        self._template = np.where(np.repeat(worded, lengths), read.placed, read.plain)
         self.sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self.totals = np.zeros(len(questions), np.int64)
         for size in sorted({min(int(n), WINDOW) for n in lengths if n}):
-            hashes, at = _windows(template, ends, size)
+            hashes, at = _windows(self._template, ends, size)
             item = np.searchsorted(ends, at, side="right")
             own = np.minimum(lengths[item], WINDOW) == size
             table = pd.DataFrame({"hash": hashes[own], "item": item[own], "at": at[own]}).drop_duplicates(["hash", "item"])
-            table = table.sort_values(["hash", "item"])
             self.totals += np.bincount(table["item"], minlength=len(questions))
+            # The same windows in the other readings.
+            hashes, at = _all_windows(read, size)
+            own = np.isin(at, table["at"])
+            more = pd.DataFrame({"hash": hashes[own], "item": np.searchsorted(ends, at[own], side="right"), "at": at[own]})
+            table = pd.concat([table, more]).drop_duplicates().sort_values(["hash", "item", "at"])
             self.sizes[size] = tuple(table[c].to_numpy() for c in ("hash", "item", "at"))
 
+    def _fits(self, read: Read, at: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
+        """Whether each window of a text has the question's words, and names for its names."""
+        fits = np.ones(len(at), bool)
+        for k in range(size):
+            a, p = at + k, place + k
+            fits &= (read.plain[a] == self._plain[p]) | ((self._template[p] == _NAME_SLOT) & (read.capital[a] == _NAME_SLOT))
+        return fits
+
     def find(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """Each leak as text, question and the share of the question's windows that the text has."""
-        template, ends, words = self.templates.of(texts)
+        read = self.templates.of(texts)
+        ends, words = read.ends, read.words
         leaks = []
         for size, (hashes, items, places) in self.sizes.items():
-            found, at = _windows(template, ends, size)
+            found, at = _all_windows(read, size)
             low, high = np.searchsorted(hashes, found), np.searchsorted(hashes, found, side="right")
             hit = high > low
             count = (high - low)[hit]
             entry = np.repeat(low[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            rows = pd.DataFrame({"at": np.repeat(at[hit], count), "item": items[entry], "place": places[entry]})
+            at = np.repeat(at[hit], count)
+            fits = self._fits(read, at, places[entry], size)
+            at, entry = at[fits], entry[fits]
+            rows = pd.DataFrame({"at": at, "item": items[entry], "place": places[entry]}).drop_duplicates()
             rows["text"] = np.searchsorted(ends, rows["at"], side="right")
             have = rows.drop_duplicates(["text", "item", "place"]).groupby(["text", "item"]).size()
             share = have / self.totals[have.index.get_level_values("item")]
@@ -176,7 +236,7 @@ class LeakFinder:
         filled: dict[str, Counter] = defaultdict(Counter)
         for a, p in {(a + k, p + k) for a, p in zip(at.tolist(), place.tolist(), strict=True) for k in range(size)}:
             if _OTHER < self._template[p] <= _UNIT_SLOT:
-                filled[self._words[p].strip(_PUNCTUATION)][words[a].as_py().strip(_PUNCTUATION)] += 1
+                filled[self._words[p].strip(_PUNCTUATION).lower()][words[a].as_py().strip(_PUNCTUATION).lower()] += 1
         total = sum(sum(c.values()) for c in filled.values())
         return 100 * sum(max(c.values()) for c in filled.values()) >= MATCH_PERCENT * total
 

@@ -136,6 +136,22 @@ def test_leak_beside_the_same_question_with_other_values(spark):
     assert [r.doc_id for r in benchmark_leaks.without_leaks(docs, item).collect()] == [2]
 
 
+def leaked(questions: list[str], texts: list[str]) -> set[tuple[int, int]]:
+    return {(t, q) for t, q, _ in benchmark_leaks.LeakFinder(questions).find(pa.array(texts))}
+
+
+def test_leaks_with_names_at_sentence_starts_and_attached_units():
+    # Questions and texts are made up for the test.
+    apples = "Tom has 5 apples. Tom eats 2. How many apples does Tom have?"
+    road = "A van drives 120km with 5kg of sand and then 30km without it"
+    friends = "Did Anna meet Boris before Clara met Dora in Paris or after that"
+    texts = [
+        apples.replace("Tom", "Ann"), "Look: " + apples.replace("Tom", "Ann").replace("5", "7"), apples.lower(), apples.upper(),
+        road.replace("120km", "80 miles").replace("30km", "20 miles"), "so " + friends.lower(), "Tom has many apples. Ann eats 2. How are you?",
+    ]
+    assert leaked([apples, road, friends], texts) == {(0, 0), (1, 0), (2, 0), (3, 0), (4, 1), (5, 2)}
+
+
 def test_languages_of_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     found = language_id.document_languages(spark, sf_mid).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out")
