@@ -1,15 +1,15 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: each number, name and unit is replaced by a placeholder
-of its kind.  Whether a capital letter makes a name is not always plain, so a
-text has up to three readings: names by their place in a sentence, every capitalised
-word as a name, and none.  The windows of five template words of all questions form a hash
-table that every task holds; the windows of a document join it by their hash, in any
-reading, and a joined window must fit word by word.  A
-question is leaked if a document has at least three quarters of its windows and
-if its slots are filled consistently: wherever the question has one value, the
-document has one value, be it the same or another.  A document may hold a question
-many times with different values, so each occurrence is also judged by itself.
+of its kind.  A capital letter does not always make a name, so a text has up to
+three readings: names by their place in a sentence, every capitalised word as a
+name, and no names.  The windows of five template words of all questions form a
+hash table that every task holds; the windows of a document join it by their hash
+in any reading and must then fit word by word.  A question is leaked if a document
+has at least three quarters of its windows and if its slots are filled
+consistently: wherever the question has one value, the document has one value, be
+it the same or another.  A document may hold a question many times with different
+values, so each occurrence is also judged by itself.
 """
 
 from __future__ import annotations

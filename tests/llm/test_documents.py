@@ -152,6 +152,12 @@ def test_leaks_with_names_at_sentence_starts_and_attached_units():
     assert leaked([apples, road, friends], texts) == {(0, 0), (1, 0), (2, 0), (3, 0), (4, 1), (5, 2)}
 
 
+def test_leak_of_a_short_question_under_a_heading():
+    # Made up for the test.
+    texts = ["Question 5\nWho wrote War and Peace?", "Quiz\nWho wrote Emma and Persuasion?", "Tolstoy wrote War and Peace"]
+    assert leaked(["Who wrote War and Peace?"], texts) == {(0, 0), (1, 0)}
+
+
 def test_languages_of_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     found = language_id.document_languages(spark, sf_mid).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out")
