@@ -7,8 +7,9 @@ of every order lie in arrays sorted by a 64-bit key, one column per language, so
 that a whole batch of text is scored by binary search.
 
 A text belongs to the language whose model has the lowest cross-entropy per
-character.  It is rejected if the model finds it no more likely than labelled
-documents, kept aside for calibration, with their characters in random order.
+character.  It is rejected if its cross-entropy is near that of characters in random
+order.  The limit lies between that of real and of shuffled texts, both measured on
+labelled documents kept aside for calibration.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ ORDER = 4
 TRAINING_DOCS = 3_000
 #: One labelled document in so many calibrates instead of training.
 CALIBRATION_SHARE = 5
+#: Labelled documents that a language needs for that; with fewer, all of them train.
+CALIBRATED_DOCS = 50
+#: Where the limit lies between the highest percent of real texts (0) and the lowest of
+#: shuffled ones (1): nearer to the latter, as real texts of other kinds must pass.
+LIMIT_AT = 0.75
 
 _DISCOUNT = 0.75
 _GAP = 1  # stands for everything between two words
@@ -170,7 +176,8 @@ def train_models(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
     chosen = F.lit(False)
     for name, n in sizes:
         chosen |= (F.col("lang") == name) & (F.pmod("_luck", F.lit(1 << 30)) < int((1 << 30) * min(1.0, TRAINING_DOCS / n)))
-    held = F.pmod(F.shiftright("_luck", 32), F.lit(CALIBRATION_SHARE)) == 0
+    enough = F.col("lang").isin([name for name, n in sizes if n >= CALIBRATED_DOCS])
+    held = enough & (F.pmod(F.shiftright("_luck", 32), F.lit(CALIBRATION_SHARE)) == 0)
     sample = saved(rows.filter(chosen).select("lang", "text", held.alias("held")), "language-sample")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,12 +198,16 @@ def train_models(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
         for frame in frames:
             frame = frame[frame.lang.isin(list(known))]
             order = np.random.default_rng(0)
-            entropy, n = shipped.value.entropies(["".join(order.permutation(list(t))) for t in frame.text])
-            own = entropy[np.arange(len(frame)), frame.lang.map(known).astype(int)] if len(frame) else np.empty(0)
-            yield pd.DataFrame({"lang": frame.lang[n > 0], "entropy": own[n > 0]})
-
-    shuffled = sample.filter("held").select("lang", "text").mapInPandas(measured, "lang string, entropy double")
-    limits = dict(shuffled.groupBy("lang").agg(F.avg("entropy")).collect())
+            entropy, n = shipped.value.entropies([*frame.text, *("".join(order.permutation(list(t))) for t in frame.text)])
+            lang = np.tile(frame.lang.to_numpy(), 2)
+            own = entropy[np.arange(len(lang)), [known[name] for name in lang]] if len(lang) else np.empty(0)
+            rows = pd.DataFrame({"lang": lang, "shuffled": np.arange(len(lang)) >= len(frame), "entropy": own})
+            yield rows[n > 0]
+
+    texts = sample.filter("held").select("lang", "text").mapInPandas(measured, "lang string, shuffled boolean, entropy double")
+    real = F.percentile(F.when(~F.col("shuffled"), F.col("entropy")), F.lit(0.99))
+    odd = F.percentile(F.when(F.col("shuffled"), F.col("entropy")), F.lit(0.01))
+    limits = {name: max(high, high + LIMIT_AT * (low - high)) for name, high, low in texts.groupBy("lang").agg(real, odd).collect()}
     # A language without calibration documents accepts whatever is closest to it.
     models.limits = np.array([limits.get(name, np.inf) for name in models.languages])
     return models

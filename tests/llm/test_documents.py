@@ -170,6 +170,20 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     ]
 
 
+def test_shuffled_texts_are_rejected_and_rare_languages_learned(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: four languages with one labelled document each.
+    rare = {"r0": "абвг деж " * 9, "r1": "αβγδ εζη " * 9, "r2": "אבגד הוז " * 9, "r3": "ԱԲԳԴ ԵԶԷ " * 9}
+    labelled = docs.unionByName(spark.createDataFrame([(k - 9, t, name) for k, (name, t) in enumerate(rare.items())], docs.schema))
+    models = language_id.train_models(labelled)
+    assert set(rare) <= set(models.languages)
+    assert models.predict(list(rare.values())).lang.tolist() == list(rare)
+    luck = random.Random(4)
+    texts = [r.text for r in docs.filter("length(text) > 200").orderBy("doc_id").limit(300).collect()]
+    assert models.predict(texts).accepted.all()
+    assert models.predict(["".join(luck.sample(t, len(t))) for t in texts]).accepted.mean() < 0.02
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = [None, "", *("copy of one text" * 20 for _ in range(200)), *(" ".join(words(k, k % 90)) for k in range(400))]
     found = size_shards.assign_shards(table(spark, texts), 8).toPandas()
