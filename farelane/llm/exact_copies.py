@@ -25,27 +25,18 @@ def _alike(sized: DataFrame) -> DataFrame:
     return prefixes.filter("count > 1").select("_bytes", "_prefix", F.lit(True).alias("_alike"))
 
 
-def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", carry: list[str] | None = None) -> DataFrame:
-    """For each row ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the columns ``carry``.
-
-    Rows with equal texts form a group; the one with the largest ``doc_id``
-    stays.  Null counts as an empty text.  If a row repeats with its id, one of
-    the repeats stays.  A null id loses to any other.  ``carry`` may hold none of
-    the names of this result."""
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("_text"), *(carry or []))
-    rows = rows.withColumns(
-        {"_bytes": F.octet_length("_text"), "_prefix": F.xxhash64(F.substring("_text", 1, PREFIX_CHARS))}
-    )
+def _marked(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_alike``: whether another row may have the same text, by ``_bytes`` and ``_prefix``."""
     alike = saved(_alike(rows.select("_bytes", "_prefix")), "alike-texts")
     if alike.count() <= BROADCAST_ROWS:
-        marked = rows.join(F.broadcast(alike), ["_bytes", "_prefix"], "left")
-    else:  # so many that joining them would shuffle texts: hash each text where it is read
-        marked = rows.withColumn("_alike", F.lit(True))
-    hashed = marked.select(
-        "doc_id", *(carry or []), F.monotonically_increasing_id().alias("_row"),
-        F.when(F.col("_alike"), F.unhex(F.sha2("_text", 256))).alias("_hash"),
-    )
-    hashed = saved(hashed, "text-hashes")
+        return rows.join(F.broadcast(alike), ["_bytes", "_prefix"], "left")
+    # So many that joining them would shuffle texts: hash each text where it is read.
+    return rows.withColumn("_alike", F.lit(True))
+
+
+def _grouped(marked: DataFrame, carry: list[str]) -> DataFrame:
+    """The result of :func:`copy_groups` for rows with ``doc_id``, ``_hash`` (null if alone) and ``carry``."""
+    hashed = saved(marked.select("doc_id", *carry, F.monotonically_increasing_id().alias("_row"), "_hash"), "text-hashes")
     groups = hashed.filter("_hash IS NOT NULL").groupBy("_hash").agg(
         F.max(F.struct("doc_id", "_row")).alias("_keep"), F.count(F.lit(1)).alias("_size")
     )
@@ -56,19 +47,39 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", car
         F.when(alone, F.col("doc_id")).otherwise(F.col("_keep.doc_id")).alias("keep_id"),
         F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
         (alone | (F.col("_row") == F.col("_keep._row"))).alias("kept"),
-        *(carry or []),
+        *carry,
+    )
+
+
+def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", carry: list[str] | None = None) -> DataFrame:
+    """For each row ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the columns ``carry``.
+
+    Rows with equal texts form a group; the one with the largest ``doc_id``
+    stays.  Null counts as an empty text.  If a row repeats with its id, one of
+    the repeats stays.  A null id loses to any other.  ``carry`` may hold none of
+    the names of this result."""
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("_text"), *(carry or []))
+    rows = rows.withColumns(
+        {"_bytes": F.octet_length("_text"), "_prefix": F.xxhash64(F.substring("_text", 1, PREFIX_CHARS))}
     )
+    digest = F.when(F.col("_alike"), F.unhex(F.sha2("_text", 256)))
+    return _grouped(_marked(rows).select("doc_id", *(carry or []), digest.alias("_hash")), carry or [])
 
 
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`copy_groups` keeps, with all their columns.
 
     Rows with a null id are kept unless another row has their text."""
-    whole = F.sha2(F.coalesce(text, F.lit("")), 256)
-    groups = saved(copy_groups(docs.withColumn("_whole", whole), doc_id, text, ["_whole"]).filter("group_size > 1"), "copies")
+    body = F.coalesce(text, F.lit(""))
+    marked = _marked(docs.withColumns({"_bytes": F.octet_length(body), "_prefix": F.xxhash64(F.substring(body, 1, PREFIX_CHARS))}))
+    # Only texts that may have copies are hashed whole; length and prefix tell the others apart.
+    whole = F.when(F.col("_alike"), F.sha2(body, 256)).otherwise(F.concat_ws(":", "_bytes", "_prefix"))
+    rows = marked.select(F.col(doc_id).alias("doc_id"), whole.alias("_whole"), "_alike")
+    rows = rows.select("doc_id", "_whole", F.when(F.col("_alike"), F.col("_whole")).alias("_hash"))
+    groups = saved(_grouped(rows, ["_whole"]).filter("group_size > 1"), "copies")
     # A group is known by its text; of it, only rows with the id that stays pass.
     keepers = groups.filter("kept").select(F.col("_whole"), F.col("doc_id").alias("_keep_id"), F.lit(True).alias("_grouped"))
-    passed = docs.withColumn("_whole", whole).join(broadcast_if_small(keepers), "_whole", "left")
+    passed = marked.withColumn("_whole", whole).join(broadcast_if_small(keepers), "_whole", "left")
     passed = passed.filter(F.col("_grouped").isNull() | F.col(doc_id).eqNullSafe(F.col("_keep_id")))
     repeated = groups.groupBy("_whole", "doc_id", "keep_id").count().filter("count > 1 AND doc_id <=> keep_id")
     if not repeated.isEmpty():

@@ -77,6 +77,11 @@ def test_exact_copies(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 2, 4, 5]
 
 
+def test_texts_without_likeness_are_not_hashed_whole(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies.F, "sha2", lambda *_: F.raise_error(F.lit("hashed")).cast("string"))
+    assert len(exact_copies.without_copies(table(spark, ["a", "bb", "cc", None])).collect()) == 4
+
+
 def near_truth(texts: list[str | None]) -> list[int]:
     """Components by comparing every pair."""
     sets = []
