@@ -9,11 +9,18 @@ give each chunk's offset, and rows are numbered inside their chunk only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.session import broadcast_if_small, materialize
+
 DEFAULT_CHUNK = 1 << 16
 
+#: ``monotonically_increasing_id`` holds a row's position in its partition in this many low bits.
+POSITION_BITS = 33
+
 
 def number_within_groups(
     df: DataFrame,
@@ -49,3 +56,42 @@ def number_within_groups(
     if first is not None:
         numbered = numbered.filter(F.col(out_col) <= first)
     return numbered.drop("_chunk", "_offset")
+
+
+def number_runs(placed: DataFrame, run_cols: list[str], order_col: str, out_col: str, group_cols: list[str]) -> DataFrame:
+    """Add ``out_col`` = 1-based position within its group to rows that lie in runs.
+
+    A run (``run_cols``, part of one group) is a piece of the group whose rows have
+    consecutive values of ``_place``.  Runs follow each other by ``order_col``.  Only
+    their lengths are summed up, so no group is gathered.  ``placed`` is stored, and
+    null is a group like any other."""
+    keys = [*group_cols, *run_cols]
+    runs = placed.groupBy(*keys).agg(F.min("_place").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_start") + 1
+    offsets = materialize(runs.select(*[F.col(c).alias(f"_run_{c}") for c in keys], offset.alias("_offset")))
+    same = [F.col(c).eqNullSafe(F.col(f"_run_{c}")) for c in keys]
+    numbered = placed.join(broadcast_if_small(offsets), same)
+    return numbered.select(*[c for c in placed.columns if c not in ("_place", *run_cols)], (F.col("_offset") + F.col("_place")).alias(out_col))
+
+
+def number_in_order(
+    df: DataFrame,
+    order_cols: list[str],
+    out_col: str,
+    group_cols: list[str] | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Add ``out_col`` = 1-based position of each row in ascending order of
+    ``order_cols``, within its group if ``group_cols`` are given.
+
+    Equals ``row_number()`` over the same order (nulls first), for any number of
+    rows and any size of group: the rows are sorted by ranges of their keys, and a
+    range's offset is the number of rows in those before it.  Tied rows get
+    different numbers in any order.  ``keep`` stores the sorted rows once."""
+    groups = list(group_cols or [])
+    keys = [*groups, *order_cols]
+    ranges = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = keep(ranges.withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_place", POSITION_BITS))
+    return number_runs(placed, ["_range"], "_range", out_col, groups)
