@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table of its own in the shared folder and read it from there.
+
+    For large intermediates: unlike a checkpoint the table is columnar and compressed,
+    and later reads take only the columns they need."""
+    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``table``, marked for a broadcast join if a count finds at most ``limit`` rows.
 

@@ -7,11 +7,12 @@ null as an empty field and empty text as ``""``.  Whitespace is never trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelane.functions.values import is_missing_token
+from farelane.functions.times import parse_feed_time
+from farelane.sources.landed_files import infer_records, read_landed_lines
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -39,9 +40,13 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV parts under ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+#: Most rows of one part: text with line breaks can't be split, so a part is read by one task.
+PART_ROWS = 500_000
+
+
+def write_csv(df: DataFrame, path: str, part_rows: int = PART_ROWS) -> None:
+    """Write ``df`` as headered CSV parts of at most ``part_rows`` rows under ``path``, replacing earlier output."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=part_rows).csv(path)
 
 
 # Quoted empty fields are read as this marker and turned back into empty text,
@@ -52,33 +57,28 @@ EMPTY_MARK = "\u0000"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV with the declared ``schema`` (columns bound by header name).
 
-    An unquoted empty field is null; a quoted empty field (``""``) is empty text."""
+    An unquoted empty field is null; a quoted empty field (``""``) is empty text.
+    Times without a zone are read in either spelling of the feed; other text there is null."""
     # Text may hold line breaks, so a file is read as a whole; an export has many.
     reader = spark.read.options(**READ_OPTIONS, enforceSchema="false", emptyValue=EMPTY_MARK, multiLine="true")
-    df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
-    restored = [
-        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType)
-        else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*restored)
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered CSV without a schema, inferring each column's type from its values.
-
-    The missing-value tokens are null.  A column is bigint, double or timestamp
-    if all its other values are, else text; one without values is text."""
-    texts = spark.read.options(**READ_OPTIONS).csv(path)
-    texts = texts.select(*[F.when(~is_missing_token(F.col(f"`{c}`")), F.col(f"`{c}`")).alias(c) for c in texts.columns])
-    kinds = ("bigint", "double", "timestamp_ntz")
-    fits = [F.every(F.col(f"`{c}`").isNull() | F.col(f"`{c}`").try_cast(k).isNotNull()) for c in texts.columns for k in kinds]
-    filled = [F.count(F.col(f"`{c}`")) > 0 for c in texts.columns]
-    found = list(texts.agg(*[x.alias(str(n)) for n, x in enumerate([*fits, *filled])]).first())
-    columns = []
-    for n, c in enumerate(texts.columns):
-        own = found[n * len(kinds) : (n + 1) * len(kinds)]
-        kind = next((k for k, fit in zip(kinds, own, strict=True) if fit), "string") if found[len(fits) + n] else "string"
-        columns.append(F.col(f"`{c}`").cast(kind).alias(c))
-    return texts.select(*columns)
+    times = {f.name for f in schema or [] if isinstance(f.dataType, T.TimestampNTZType)}
+    as_text = [T.StructField(f.name, T.StringType()) if f.name in times else f for f in schema or []]
+    df = reader.schema(T.StructType(as_text)).csv(path) if schema is not None else reader.csv(path)
+
+    def restored(field: T.StructField) -> Column:
+        text = F.col(field.name)
+        if field.name in times:
+            return parse_feed_time(text).alias(field.name)
+        if isinstance(field.dataType, T.StringType):
+            return F.when(text == EMPTY_MARK, F.lit("")).otherwise(text).alias(field.name)
+        return text
+
+    return df.select(*[restored(field) for field in df.schema.fields])
+
+
+def read_csv_inferred(spark: SparkSession, path: str, name_column: str | None = None) -> DataFrame:
+    """Read headered CSV files without a schema, each column's type inferred from its values.
+
+    Columns are bound by each file's own header, so files may order them differently;
+    see :func:`farelane.sources.landed_files.infer_records`."""
+    return infer_records(read_landed_lines(spark, path, name_column)).drop("file_name", "record_no")

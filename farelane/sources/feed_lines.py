@@ -58,14 +58,15 @@ def _field_schema(width: int) -> str:
     return ", ".join(f"f{i} string" for i in range(width))
 
 
-def _fields(text: Column, width: int) -> Column:
+def fields_of(text: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV line as an array of texts; missing ones are null."""
     parsed = F.from_csv(text, _field_schema(width), CSV_OPTIONS)
     return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
 def header_width(headers: DataFrame) -> int:
     """Number of names in the widest header (one scalar)."""
-    width = headers.agg(F.max(F.size(F.split(F.col("_header"), ",")))).first()[0]
+    width = headers.agg(F.max(field_count(F.col("_header")))).first()[0]
     return max(int(width or 0), len(FEED_COLUMNS))
 
 
@@ -78,21 +79,43 @@ def typed_value(name: str, raw: Column) -> Column:
     return F.when(~is_missing_token(raw), raw)
 
 
-def feed_records(lines: DataFrame, columns: tuple[str, ...] = FEED_COLUMNS, first: int | None = None) -> DataFrame:
-    """Typed records of every landed file: ``file_name, record_no`` and the feed
-    columns.  ``record_no`` numbers a file's records from 1 in line order.
-    ``first`` keeps each file's first records only.
+def header_names(headers: DataFrame, width: int) -> Column:
+    """The names of a header; a field without one is named by its position, ``_c0`` being the first."""
+    given = F.from_csv(F.col("_header"), _field_schema(width), CSV_OPTIONS)
+    names = [F.coalesce(F.nullif(given[f"f{i}"], F.lit("")), F.lit(f"_c{i}")) for i in range(width)]
+    return F.slice(F.array(*names), F.lit(1), field_count(F.col("_header")))
+
+
+def field_count(line: Column) -> Column:
+    """Fields of a line: they split at commas outside double quotes, and an open quote lasts to the end."""
+    return F.length(F.regexp_replace(F.regexp_replace(line, '"[^"]*("|$)', ""), "[^,]", "")) + 1
+
+
+def text_records(
+    lines: DataFrame, columns: tuple[str, ...] | None = None, first: int | None = None, ignore_case: bool = False
+) -> tuple[DataFrame, tuple[str, ...]]:
+    """The records of every landed file as text, and the names of their columns.
+
+    Rows are ``file_name, record_no, _texts``, with a text for each of ``columns``;
+    without them, for every name in any header, in the order of files and headers.
+    A field belongs to the column that its own file's header names, with
+    ``ignore_case`` in any case; a column that the file lacks is null.  ``record_no``
+    numbers a file's records from 1 in line order, and ``first`` keeps its first ones.
 
     Headers need no removal of repeated lines, so they come from one aggregate and
     are broadcast if few; the text of the lines is exchanged once."""
     raw = lines.select("file_name", "line_no", "line")
     headers = materialize(file_headers(raw))
     width = header_width(headers)
+    names = header_names(headers, width)
+    if columns is None:
+        # One row per distinct name.
+        listed = headers.select("file_name", F.posexplode(names).alias("_at", "name")).groupBy("name").agg(F.min(F.struct("file_name", "_at")).alias("_first"))
+        columns = tuple(r.name for r in listed.orderBy("_first").collect())
+    wanted = [c.lower() if ignore_case else c for c in columns]
+    known = F.transform(names, F.lower) if ignore_case else names
     # Per file, once: where each wanted column sits in the header (0 = absent).
-    names = _fields(F.col("_header"), width)
-    positions = headers.select(
-        "file_name", *[F.array_position(names, name).cast("int").alias(f"_pos_{name}") for name in columns]
-    )
+    positions = headers.select("file_name", F.array(*[F.array_position(known, name).cast("int") for name in wanted]).alias("_positions"))
     starts = broadcast_if_small(headers.select("file_name", "_header_no"))
     records = raw.join(starts, "file_name").filter(
         (F.col("line_no") > F.col("_header_no")) & ~is_blank(F.col("line"))
@@ -100,20 +123,20 @@ def feed_records(lines: DataFrame, columns: tuple[str, ...] = FEED_COLUMNS, firs
     numbered = number_within_groups(
         records.drop("_header_no"), ["file_name"], "line_no", "record_no", extra=positions, copies=True, first=first
     )
-    with_fields = numbered.select(
-        "file_name", "record_no", _fields(F.col("line"), width).alias("_fields"),
-        *[f"_pos_{name}" for name in columns],
-    )
-    # Bind by name into one text column per feed column, then type them in a
-    # second projection, so each field is extracted once per record.
-    texts = [
-        F.when(F.col(f"_pos_{name}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{name}"))).alias(
-            f"_text_{name}"
-        )
-        for name in columns
-    ]
-    bound = with_fields.select("file_name", "record_no", *texts)
-    return bound.select("file_name", "record_no", *[typed_value(n, F.col(f"_text_{n}")).alias(n) for n in columns])
+    split = numbered.select("file_name", "record_no", fields_of(F.col("line"), width).alias("_fields"), "_positions")
+    texts = F.transform("_positions", lambda at: F.when(at > 0, F.try_element_at(F.col("_fields"), at)))
+    return split.select("file_name", "record_no", texts.alias("_texts")), columns
+
+
+def feed_records(
+    lines: DataFrame, columns: tuple[str, ...] = FEED_COLUMNS, first: int | None = None, ignore_case: bool = False
+) -> DataFrame:
+    """Typed records of every landed file: ``file_name, record_no`` and the feed
+    columns, as :func:`text_records` binds them."""
+    records, _ = text_records(lines, columns, first, ignore_case)
+    # A projection of its own, so that each field is taken out once per record.
+    texts = records.select("file_name", "record_no", *[F.col("_texts")[k].alias(f"_text_{c}") for k, c in enumerate(columns)])
+    return texts.select("file_name", "record_no", *[typed_value(c, F.col(f"_text_{c}")).alias(c) for c in columns])
 
 
 def file_row_counts(
