@@ -6,7 +6,9 @@ enrichment compiles into one codegen stage over the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,3 +120,34 @@ def with_validity(raw: DataFrame, flag: str = "_valid") -> DataFrame:
     timed = with_columns_once(raw, {"_pickup_ts": parse_feed_time(PICKUP), "_dropoff_ts": parse_feed_time(DROPOFF)})
     valid = is_valid_trip(pickup_ts=F.col("_pickup_ts"), dropoff_ts=F.col("_dropoff_ts"))
     return timed.withColumn(flag, valid).drop("_pickup_ts", "_dropoff_ts")
+
+
+StageCounts = dict[str, dict[str, int]]
+
+
+def counted_trips(
+    raw: DataFrame, clean: CleanRules = DEFAULT_CLEAN, anomaly: AnomalyRules = DEFAULT_ANOMALY
+) -> tuple[DataFrame, Callable[[], StageCounts]]:
+    """The valid trips of ``raw``, and a function that gives the rows each stage received and passed on.
+
+    The counts come with the first action on the trips, not from scans of their own;
+    call the function after it."""
+    seen = [Observation() for _ in range(3)]
+
+    def observed(df: DataFrame, k: int) -> DataFrame:
+        return df.observe(seen[k], F.count(F.lit(1)).alias("n"))
+
+    cleaned = observed(clean_trips(observed(raw, 0), clean), 1)
+    valid = observed(enrich_trips(cleaned, anomaly), 2)
+
+    def counts() -> StageCounts:
+        n_in, n_clean, n_valid = (o.get["n"] for o in seen)
+        return {"clean": {"rows_in": n_in, "rows_out": n_clean}, "enrich": {"rows_in": n_clean, "rows_out": n_valid}}
+
+    return valid, counts
+
+
+def attrition_frame(spark: SparkSession, counts: StageCounts) -> DataFrame:
+    """The counts of :func:`counted_trips` as rows ``stage, rows_in, rows_out, rows_removed``."""
+    rows = [(stage, c["rows_in"], c["rows_out"], c["rows_in"] - c["rows_out"]) for stage, c in counts.items()]
+    return spark.createDataFrame(rows, "stage string, rows_in bigint, rows_out bigint, rows_removed bigint")
