@@ -30,7 +30,7 @@ CONTENT = frozenset({"article", "main"})
 BOILERPLATE = frozenset(
     {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "select", "svg", "title"}
 )
-#: Words in an element's class or id that mark it as something beside the content.
+#: Class names and ids that mark an element as something beside the content.
 BOILERPLATE_NAMES = frozenset(
     {
         "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
@@ -38,6 +38,11 @@ BOILERPLATE_NAMES = frozenset(
         "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
     }
 )
+#: What may stand beside such a word in a longer name, as in ``comment-list``; ``share-price`` is no mark.
+LAYOUT_NAMES = frozenset(
+    "area bar block bottom box container content form global group header inner item left links list main outer page "
+    "panel primary reader right row secondary section site slot top unit user wrap wrapper".split()
+)
 #: Elements that do not end a block of text.
 INLINE = frozenset(
     {
@@ -45,10 +50,16 @@ INLINE = frozenset(
         "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
     }
 )
-#: Elements that often stay open or have no end; they are not followed as surroundings.
-_LOOSE = INLINE | {
-    "area", "base", "body", "br", "col", "dd", "dt", "embed", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "input", "li",
-    "link", "meta", "option", "p", "param", "source", "tbody", "td", "tfoot", "th", "thead", "tr", "track",
+#: Elements without an end or around the whole page; they are not followed as surroundings.
+_UNFOLLOWED = frozenset({"area", "base", "body", "br", "col", "embed", "hr", "html", "img", "input", "link", "meta", "param", "source", "track", "wbr"})
+#: Elements that often stay open: they are followed only where their names mark them, or within one that is.
+_LOOSE = INLINE | {"dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "li", "option", "p", "tbody", "td", "tfoot", "th", "thead", "tr"}
+_CELLS = frozenset({"td", "th"})
+_ROWS = _CELLS | {"tr"}
+#: The loose elements that the start of another one ends; a paragraph ends with any that is not inline.
+_ENDS = {
+    "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}), "option": frozenset({"option"}),
+    "td": _CELLS, "th": _CELLS, "tr": _ROWS, "tbody": _ROWS, "thead": _ROWS, "tfoot": _ROWS,
 }
 
 _TAG = re.compile(
@@ -59,13 +70,30 @@ _TAG = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
+class Element:
+    """An open element: its name with its marks, and what the elements around it say.
+
+    ``marked``: the page marks what stands here as its content.  ``beside``: what stands
+    here is no content, by the names of the elements alone."""
+
+    name: str
+    outer: Element | None = None
+    marked: bool = False
+    beside: bool = False
+    weight: float | None = None
+
+
+PAGE = Element("")
+
+
+@dataclass(slots=True)
 class Piece:
-    """A tag or a run of text, with the elements around it, outermost first."""
+    """A tag or a run of text, with the innermost element around it."""
 
     tag: str = ""
     text: str = ""
-    around: tuple[str, ...] = ()
+    around: Element = PAGE
 
 
 @dataclass
@@ -75,62 +103,98 @@ class Weights:
     words: dict[str, float] = field(default_factory=dict)
     tags: dict[str, float] = field(default_factory=dict)
 
-    def of_word(self, around: tuple[str, ...]) -> float:
+    def of_word(self, around: Element) -> float:
         """Decided by a mark around it, else by the innermost element with a known weight.
         What stands beside the content never joins it.  Within marked content it costs
         nothing, however long it is, so that the text before and after it stays together."""
-        if is_marked(around):
-            return 0.0 if is_beside(around) else 1.0
-        if is_beside(around):
+        if around.marked:
+            return 0.0 if around.beside else 1.0
+        if around.beside:
             return -0.1
-        return next((self.words[e] for e in reversed(around) if e in self.words), 1.0)
-
-    def of_tag(self, tag: str, around: tuple[str, ...]) -> float:
-        return 0.0 if is_marked(around) else self.tags.get(tag, -0.5)
-
-
-def is_boilerplate(element: str) -> bool:
-    name, *marks = element.split(".")
-    return name in BOILERPLATE or any(m in BOILERPLATE_NAMES for m in marks)
-
-
-def is_content(element: str) -> bool:
-    return element.split(".")[0] in CONTENT and not is_boilerplate(element)
-
-
-def is_marked(around: tuple[str, ...]) -> bool:
-    """Whether the page marks what stands within these elements as its content."""
-    return any(map(is_content, around))
-
-
-def is_beside(around: tuple[str, ...]) -> bool:
-    """Whether text within these elements stands beside the content, by the names of the elements alone."""
-    inner = around[max((k for k, e in enumerate(around) if is_content(e)), default=-1) + 1 :]
-    return any(is_boilerplate(e) for e in inner) or (inner == around and any(e.split(".")[0] == "header" for e in inner))
+        passed = []
+        while around.outer is not None and around.weight is None:
+            passed.append(around)
+            if around.name in self.words:
+                around.weight = self.words[around.name]
+                break
+            around = around.outer
+        weight = 1.0 if around.weight is None else around.weight
+        for element in passed:
+            element.weight = weight
+        return weight
+
+    def of_tag(self, tag: str, around: Element) -> float:
+        return 0.0 if around.marked else self.tags.get(tag, -0.5)
+
+
+def marks_boilerplate(name: str) -> bool:
+    """Whether a class name or id stands for something beside the content."""
+    words = set(re.split(r"[-_]+", name))
+    return bool(words & BOILERPLATE_NAMES) and words <= BOILERPLATE_NAMES | LAYOUT_NAMES
+
+
+class _Surroundings:
+    """The open elements while a page is read."""
+
+    def __init__(self) -> None:
+        self.open: list[tuple[str, Element]] = []
+        self._count: Counter = Counter()
+
+    @property
+    def innermost(self) -> Element:
+        return self.open[-1][1] if self.open else PAGE
+
+    def _cut(self, at: int) -> None:
+        for name, _ in self.open[at:]:
+            self._count[name] -= 1
+        del self.open[at:]
+
+    def start(self, name: str, attributes: str) -> None:
+        ended = frozenset() if name in INLINE else _ENDS.get(name, frozenset()) | {"p"}
+        if any(self._count[e] for e in ended):
+            at, last = len(self.open), None
+            while at and self.open[at - 1][0] in _LOOSE:
+                at -= 1
+                if self.open[at][0] in ended:
+                    last = at
+            if last is not None:
+                self._cut(last)
+        if name in _UNFOLLOWED:
+            return
+        marks = {m for names in _NAMES.findall(attributes) for m in "".join(names).lower().split()} if attributes else set()
+        named = any(map(marks_boilerplate, marks))
+        if name in _LOOSE and not named and not self._count[name]:
+            return
+        outer = self.innermost
+        content = name in CONTENT and not named
+        marked = content or outer.marked
+        beside = not content and (outer.beside or named or name in BOILERPLATE or (name == "header" and not marked))
+        self.open.append((name, Element(".".join([name, *sorted(marks)]), outer, marked, beside)))
+        self._count[name] += 1
+
+    def end(self, name: str) -> None:
+        if self._count[name]:
+            self._cut(next(k for k in reversed(range(len(self.open))) if self.open[k][0] == name))
 
 
 def parse(page: str) -> Iterator[Piece]:
     """The page's tags and runs of text in order; comments, scripts and styles are left out."""
-    around: list[str] = []
+    around = _Surroundings()
     at = 0
     for found in _TAG.finditer(page):
         if found.start() > at:
-            yield Piece(text=html.unescape(page[at : found.start()]), around=tuple(around))
+            yield Piece(text=html.unescape(page[at : found.start()]), around=around.innermost)
         at = found.end()
         name = (found[3] or found[6] or "").lower()
         if not name:
             continue
-        yield Piece(tag=name, around=tuple(around))
-        if name in _LOOSE:
-            continue
+        yield Piece(tag=name, around=around.innermost)
         if found[2] or found[5]:
-            if (open_at := next((k for k in reversed(range(len(around))) if around[k].split(".")[0] == name), None)) is not None:
-                del around[open_at:]
-        elif not found[0].endswith("/>"):
-            marks = {m for names in _NAMES.findall(found[4] or found[7] or "") for m in re.split(r"[^a-z]+", "".join(names).lower()) if m}
-            around.append(".".join([name, *sorted(marks)]))
+            around.end(name)
+        elif not found[0].endswith("/>") or name in _LOOSE:
+            around.start(name, found[4] or found[7] or "")
     if at < len(page):
-        yield Piece(text=html.unescape(page[at:]), around=tuple(around))
+        yield Piece(text=html.unescape(page[at:]), around=around.innermost)
 
 
 def main_text(page: str, weights: Weights) -> str:
@@ -148,7 +212,7 @@ def main_text(page: str, weights: Weights) -> str:
     for piece in pieces[slice(*region)]:
         if piece.tag:
             read.append("" if piece.tag in INLINE else " ")
-        elif not is_beside(piece.around):
+        elif not piece.around.beside:
             read.append(piece.text)
     return " ".join("".join(read).split())
 
@@ -160,14 +224,14 @@ def count_labelled(page: str) -> Counter:
     counts: Counter = Counter()
     marked = False
     for piece in parse(page):
-        inside = is_marked(piece.around)
+        inside = piece.around.marked
         marked |= inside
-        if is_beside(piece.around):
+        if piece.around.beside:
             continue
         if piece.tag:
             counts["tag", piece.tag, inside] += 1
-        elif piece.around:
-            counts["word", piece.around[-1], inside] += len(piece.text.split())
+        elif piece.around.outer is not None:
+            counts["word", piece.around.name, inside] += len(piece.text.split())
     return counts if marked else Counter()
 
 

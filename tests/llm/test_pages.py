@@ -69,6 +69,32 @@ def test_long_boxes_do_not_split_an_article():
     assert main_text.main_text(page, main_text.Weights()) == "A short lead. " + "The body. " * 30 + "The end"
 
 
+def article(body: str) -> str:
+    return main_text.main_text(f"<body><nav>Home</nav><article>{body}</article></body>", main_text.Weights())
+
+
+def test_names_mark_elements_of_every_kind():
+    # Made up for the test.
+    assert article('<p>One</p><p class="ad">Buy<p>Two</p><p class="ad big">Buy <b>it</b></p>Three') == "One Two Three"
+    assert article('<ul><li>One<li class="comment">Nice<li>Two</ul><ul id=comments><li>Me <ul><li>too</li></ul> yes</li></ul>') == "One Two"
+    assert article('One <span class="share">Share <span>this</span> now</span>two <td class="promo">x<td>three') == "One two three"
+    assert article('<div class="comment-list">Nice</div><div class="share-price">Up by 3</div><h2 class="related works">No</h2>') == "Up by 3"
+    assert article('<p class="notice">Old<div>New</div>') == "New"
+    assert article('One<br class="ad">two<img class="banner">three') == "One twothree"
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    import time
+
+    def seconds(n: int) -> float:
+        page = "<div><i class='x'>" * n + "Deep words" + "</div>" * n
+        start = time.perf_counter()
+        assert main_text.main_text(page, main_text.Weights({"p": 0.5})) == "Deep words"
+        return time.perf_counter() - start
+
+    assert seconds(20_000) < 20 * max(seconds(2_000), 0.02)
+
+
 def test_archive_round_trip(spark):
     long, record = "long page " * 20, "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 4
     pages = [
