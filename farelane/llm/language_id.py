@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.pieces import in_blocks
-from farelane.llm.work_tables import expect_texts, saved
+from farelane.llm.work_tables import expect_texts, free_name, saved
 from farelane.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -59,19 +59,26 @@ def _letters() -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def _alphabet() -> np.ndarray:
+    """For each code point whether it is a letter; a combining mark alone is none."""
+    return np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
+
+
 def sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all four-character sequences of the texts, and how many each text has.
 
     Letters count in lower case; what lies between two words counts as one
     character, as do the start and end of a text.  A text without letters has none."""
-    codes = [_letters()[np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32)] for t in texts]
     keys, counts = [], []
-    for own in codes:
+    for text in texts:
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        lettered, own = _alphabet()[codes].any(), _letters()[codes]
         own = np.concatenate([np.full(ORDER - 1, _GAP, np.uint16), own, np.full(1, _GAP, np.uint16)]).astype(np.uint64)
         gap = own == _GAP
         again = np.concatenate([np.zeros(ORDER - 1, bool), gap[ORDER - 1 :] & gap[ORDER - 2 : -1]])
         own = own[~again]
-        n = len(own) - ORDER + 1 if not gap.all() else 0
+        n = len(own) - ORDER + 1 if lettered else 0
         counts.append(n)
         if n:
             keys.append(sum(own[k : k + n] << np.uint64(16 * (ORDER - 1 - k)) for k in range(ORDER)))
@@ -213,8 +220,8 @@ def train_models(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
     return models
 
 
-def predict_languages(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
-    """``docs`` with the column ``_language`` of ``lang``, ``score`` and ``accepted``, from whole texts.
+def predict_languages(docs: DataFrame, models: LanguageModels, text: str = "text", into: str = "_language") -> DataFrame:
+    """``docs`` with the column ``into`` of ``lang``, ``score`` and ``accepted``, from whole texts.
 
     Null, empty and letterless texts are ``und`` with score 0 and not accepted."""
     expect_texts(docs)
@@ -227,7 +234,18 @@ def predict_languages(docs: DataFrame, models: LanguageModels, text: str = "text
             yield pd.concat(parts) if parts else shipped.value.predict([])
 
     predict = F.pandas_udf(predicted, "lang string, score double, accepted boolean")
-    return docs.withColumn("_language", predict(F.col(text)))
+    return docs.withColumn(into, predict(F.col(text)))
+
+
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` in a language that its own labelled rows teach, with all their columns.
+
+    Texts without letters or sense go.  An empty table stays empty; one without any
+    labelled text is an error, as nothing can be learned from it."""
+    if docs.isEmpty():
+        return docs
+    name = free_name(docs, "language")
+    return predict_languages(docs, train_models(docs), into=name).filter(F.col(name)["accepted"]).drop(name)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -236,8 +254,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The predicted language of every document, from models that never saw the held-out ones."""
+    """The predicted language of every document, from models that never saw the held-out ones.
+
+    Without documents there are no rows."""
     docs = read_table(spark, source_dir, "documents")
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, lang_pred string, score double, accepted boolean")
     models = train_models(docs.filter(~held_out(F.col("doc_id"))))
     return predict_languages(docs.select("doc_id", "text"), models).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("_language.lang").alias("lang_pred"),

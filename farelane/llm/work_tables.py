@@ -25,6 +25,14 @@ def expect_texts(df: DataFrame) -> None:
         df.sparkSession.conf.set(_BATCH_ROWS, TEXT_ROWS)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many ``_`` before it as make it differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -82,6 +82,35 @@ def test_texts_without_likeness_are_not_hashed_whole(spark, monkeypatch):
     assert len(exact_copies.without_copies(table(spark, ["a", "bb", "cc", None])).collect()) == 4
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_copies_among_many_alike_texts(spark, monkeypatch, few):
+    """The same groups as by comparing texts, also where likeness is too common to be listed everywhere."""
+    if not few:
+        monkeypatch.setattr(exact_copies, "BROADCAST_ROWS", 0)
+    luck, start = random.Random(5), "the same start " * 20
+    texts = [start + luck.choice("abc") * luck.randint(0, 3) for _ in range(80)] + [None, ""] + [f"unique {k}" * k for k in range(40)]
+    groups = {t: [k for k, own in enumerate(texts) if (own or "") == t] for t in {t or "" for t in texts}}
+    docs = table(spark, texts)
+    for row in exact_copies.copy_groups(docs).collect():
+        own = groups[texts[row.doc_id] or ""]
+        assert (row.keep_id, row.group_size, row.kept) == (max(own), len(own), row.doc_id == max(own))
+    names = ["doc_id", "text", "_bytes", "_prefix", "_alike", "_whole", "_row"]
+    odd = docs.select("doc_id", "text", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names[2:]])
+    left = exact_copies.without_copies(odd)
+    assert left.columns == names
+    assert sorted(map(tuple, left.collect())) == sorted(
+        (k, texts[k], *[f"{n}{k}" for n in names[2:]]) for k in (max(own) for own in groups.values())
+    )
+
+
+def test_unique_texts_stay_unhashed_among_many_alike(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "BROADCAST_ROWS", 0)
+    rows = table(spark, ["aa", "aa", "bb", "ccc", "dddd"]).select(F.octet_length("text").alias("_bytes"), F.xxhash64("text").alias("_prefix"), "text")
+    assert sorted((r.text, r._alike) for r in exact_copies._marked(rows).collect()) == [
+        ("aa", True), ("aa", True), ("bb", False), ("ccc", False), ("dddd", False),
+    ]
+
+
 def near_truth(texts: list[str | None]) -> list[int]:
     """Components by comparing every pair."""
     sets = []
@@ -169,12 +198,19 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
     assert found.filter("NOT accepted").count() == 0
     models = language_id.train_models(docs)
-    odd = language_id.predict_languages(table(spark, [None, "", "12 + 5 \U0001f600", "Это текст"]), models)
+    odd = language_id.predict_languages(table(spark, [None, "", "12 \u2764\ufe0f 5 \U0001f600", "Это текст"]), models)
     assert [(r._language.lang == "und", r._language.accepted) for r in odd.orderBy("doc_id").collect()] == [
         (True, False), (True, False), (True, False), (False, False),
     ]
 
 
+def test_a_language_column_of_the_table_stays(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").withColumn("_language", F.lit("own")).withColumn("language", F.lit("mine"))
+    known = language_id.with_known_language(docs)
+    assert known.columns == docs.columns
+    assert known.select("_language", "language").distinct().collect() == [("own", "mine")]
+
+
 def test_shuffled_texts_are_rejected_and_rare_languages_learned(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
     # Made up for the test: four languages with one labelled document each.
@@ -209,5 +245,6 @@ def test_empty_tables(spark, empty):
     path = new_path(spark, "tokens")
     token_files.write_token_files(empty, path)
     assert token_files.token_positions(token_files.read_token_files(spark, path)).count() == 0
+    assert language_id.with_known_language(empty).count() == 0
     with pytest.raises(ValueError):
         language_id.train_models(empty.withColumn("lang", F.lit("en")))
