@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.llm.benchmark_leaks import without_leaks
 from farelane.llm.byte_bpe import encode_documents
 from farelane.llm.exact_copies import without_copies
-from farelane.llm.language_id import predict_languages, train_models
+from farelane.llm.language_id import with_known_language
 from farelane.llm.near_copies import without_near_copies
 from farelane.llm.work_tables import saved
 from farelane.sources.tables import read_table
@@ -21,7 +21,7 @@ from farelane.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without letters or sense go."""
-    return predict_languages(docs, train_models(docs)).filter("_language.accepted").select(*docs.columns)
+    return with_known_language(docs)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
