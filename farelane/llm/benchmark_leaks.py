@@ -10,6 +10,9 @@ has at least three quarters of its windows and if its slots are filled
 consistently: wherever the question has one value, the document has one value, be
 it the same or another.  A document may hold a question many times with different
 values, so each occurrence is also judged by itself.
+
+A question with few words besides its slots says little without their values:
+"Who wrote Hamlet?" fits any talk about authors.  It must occur with its own.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from farelane.sources.tables import read_table
 WINDOW = 5
 #: Percent of a question's windows that a document must have, and of its slots that must be consistent.
 MATCH_PERCENT = 75
+#: Words besides names, numbers and units that a question needs to be known by its template alone.
+FIXED_WORDS = 5
 #: Questions that are looked for at once; more take another pass over the documents.
 BLOCK_ITEMS = 200_000
 
@@ -58,11 +63,13 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Read(NamedTuple):
-    """Template words of texts in three readings, where each text's words end, and the words themselves."""
+    """Template words of texts in three readings, the same without placeholders, where
+    each text's words end, and the words themselves."""
 
     placed: np.ndarray
     capital: np.ndarray
     plain: np.ndarray
+    exact: np.ndarray
     ends: np.ndarray
     words: pa.Array
 
@@ -118,7 +125,7 @@ class Templates:
             follows[first] = False
             for template in (placed, capital, plain):
                 template[unit[at] & follows] = _UNIT_SLOT
-        return Read(placed, capital, plain, ends[1:] - ends[0], coded)
+        return Read(placed, capital, plain, known[at], ends[1:] - ends[0], coded)
 
 
 def _windows(template: np.ndarray, ends: np.ndarray, size: int, other: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +168,8 @@ class LeakFinder:
         worded = np.concatenate([[0], np.cumsum(read.capital > _UNIT_SLOT)])
         worded = worded[ends] > worded[starts]
         self._template = np.where(np.repeat(worded, lengths), read.placed, read.plain)
+        fixed = np.concatenate([[0], np.cumsum(self._template > _UNIT_SLOT)])
+        self._exact, self._strict = read.exact, np.repeat(fixed[ends] - fixed[starts] < FIXED_WORDS, lengths)
         self.sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self.totals = np.zeros(len(questions), np.int64)
         for size in sorted({min(int(n), WINDOW) for n in lengths if n}):
@@ -177,10 +186,12 @@ class LeakFinder:
             self.sizes[size] = tuple(table[c].to_numpy() for c in ("hash", "item", "at"))
 
     def _fits(self, read: Read, at: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
-        """Whether each window of a text has the question's words, and names for its names."""
+        """Whether each window of a text has the question's words, and names for its names,
+        or the same names and numbers where the question has few words."""
         fits = np.ones(len(at), bool)
         for k in range(size):
             a, p = at + k, place + k
+            fits &= ~self._strict[p] | (read.exact[a] == self._exact[p])
             fits &= (read.plain[a] == self._plain[p]) | ((self._template[p] == _NAME_SLOT) & (read.capital[a] == _NAME_SLOT))
         return fits
 
@@ -259,7 +270,9 @@ def find_leaks(
     ``item_id`` and ``share`` of the question's windows.
 
     Whole texts are searched.  Null and empty texts and questions have no leaks;
-    a question of fewer than five words is one window; repeated rows repeat."""
+    a question of fewer than five words is one window; repeated rows repeat.  A
+    question with fewer than FIXED_WORDS plain words is only found with its own names,
+    numbers and units."""
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     schema = "doc_id long, item_id long, share double"

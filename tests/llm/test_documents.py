@@ -189,7 +189,18 @@ def test_leaks_with_names_at_sentence_starts_and_attached_units():
 def test_leak_of_a_short_question_under_a_heading():
     # Made up for the test.
     texts = ["Question 5\nWho wrote War and Peace?", "Quiz\nWho wrote Emma and Persuasion?", "Tolstoy wrote War and Peace"]
-    assert leaked(["Who wrote War and Peace?"], texts) == {(0, 0), (1, 0)}
+    assert leaked(["Who wrote War and Peace?"], texts) == {(0, 0)}
+
+
+def test_short_questions_need_their_own_values():
+    # Made up for the test.
+    questions = ["Who wrote Hamlet?", "What is 5 + 7?", "How far is 12 km in miles?"]
+    texts = [
+        "He asked who wrote Python in his talk", "he asked: who wrote Hamlet", "WHO WROTE HAMLET?", "What is 6 + 7? What is 5 + 7!",
+        "What is 6 + 9?", "How far is 15 km in miles?", "So how far is 12 km in miles?", "Who wrote Hamlet's\nsources",
+    ]
+    # The last question has five other words, so its template is enough.
+    assert leaked(questions, texts) == {(1, 0), (2, 0), (3, 1), (5, 2), (6, 2)}
 
 
 def test_languages_of_held_out_documents(spark, sf_mid):
