@@ -43,3 +43,54 @@ def test_archive_of_odd_and_of_no_rows(spark, odd_dir, scratch_dir):
     assert_same_rows(trip_archive.trip_archive_by_month(spark, odd_dir), trip_archive.TRIP_ARCHIVE_BY_MONTH_SQL, odd_dir)
     trip_archive.archive_trips(spark, scratch_dir, read_trip_records(spark, odd_dir).limit(0))
     assert trip_archive.read_trip_archive(spark, scratch_dir).count() == 0
+
+
+def test_withdrawn_files_leave_the_archive(spark, sf_small, scratch_dir, monkeypatch):
+    found = trip_archive.archive_withdraw_files(spark, sf_small, target=scratch_dir)
+    assert_same_rows(found, trip_archive.ARCHIVE_WITHDRAW_FILES_SQL, sf_small)
+    report = trip_archive.restated_months(spark, scratch_dir).collect()
+    assert report and all(r.trips_before > r.trips_after for r in report)
+
+    # Withdrawn again, with a file that never landed: nothing is written for any month.
+    raw = read_trip_records(spark, sf_small)
+    week = raw.filter("landed_at >= timestamp_ntz '2018-06-11 00:00:00' AND landed_at < timestamp_ntz '2018-06-18 00:00:00'")
+    unknown = spark.createDataFrame([("never-landed.csv",)], "source_file string")
+    files = _files(scratch_dir)
+    assert trip_archive.withdraw_files(spark, scratch_dir, week.select("source_file").distinct().unionByName(unknown)).count() == 0
+    # A later run doesn't bring them back.
+    trip_archive.archive_trips(spark, scratch_dir, raw)
+    assert_same_rows(trip_archive.read_trip_archive(spark, scratch_dir), trip_archive.ARCHIVE_WITHDRAW_FILES_SQL, sf_small)
+    assert files.items() <= _files(scratch_dir).items()
+
+
+def test_spares_take_the_place_of_withdrawn_trips(spark, sf_small, scratch_dir, monkeypatch):
+    # Made up for the test: three files deliver the same trips, each a day later.
+    first = read_trip_records(spark, sf_small).orderBy("row_ord").limit(60)
+    parts = [
+        first.withColumns({
+            "row_ord": F.col("row_ord") + k * 10_000_000, "source_file": F.lit(f"copy-{k}.csv"),
+            "landed_at": F.expr(f"timestamp_ntz '2019-01-0{k + 1} 00:00:00'"),
+        })
+        for k in range(3)
+    ]
+    for part in parts:
+        trip_archive.archive_trips(spark, scratch_dir, part)
+
+    def sources():
+        rows = trip_archive.read_trip_archive(spark, scratch_dir).groupBy("source_file").count().collect()
+        return {r.source_file: r["count"] for r in rows}
+
+    def withdraw(name):
+        return trip_archive.withdraw_files(spark, scratch_dir, spark.createDataFrame([(name,)], "source_file string"))
+
+    n = sources()["copy-0.csv"]
+    assert withdraw("copy-1.csv").count() == 0 and sources() == {"copy-0.csv": n}
+    with monkeypatch.context() as patch:
+        patch.setattr(trip_archive, "_finish", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            withdraw("copy-0.csv")
+    assert sources() == {"copy-0.csv": n}
+    report = withdraw("copy-0.csv").collect()
+    assert sources() == {"copy-2.csv": n} and sum(r.trips_after for r in report) == n
+    withdraw("copy-2.csv")
+    assert sources() == {}
