@@ -58,7 +58,7 @@ class ByteBpe:
         made = sorted(
             (ranks[t[:k]] << 32 | ranks[t[k:]], rank)
             for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks
-        )
+        )
         self._pairs = np.array([p for p, _ in made] + [1 << 62], np.int64)
         self._made = np.array([r for _, r in made] + [_NEVER], np.int64)
         opens = np.zeros(max(self.tokens) + 1, bool)

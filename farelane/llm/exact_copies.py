@@ -53,7 +53,7 @@ def _grouped(marked: DataFrame, carry: list[str]) -> DataFrame:
     hashed = saved(marked.select("doc_id", *carry, F.monotonically_increasing_id().alias("_row"), "_hash"), "text-hashes")
     groups = hashed.filter("_hash IS NOT NULL").groupBy("_hash").agg(
         F.max(F.struct("doc_id", "_row")).alias("_keep"), F.count(F.lit(1)).alias("_size")
-    )
+    )
     groups = broadcast_if_small(saved(groups.filter("_size > 1"), "copy-groups"))
     alone = F.col("_size").isNull()
     return hashed.join(groups, "_hash", "left").select(

@@ -42,7 +42,7 @@ BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 PAIRS = (
     ((1, 4), (0, 5)), ((0, 3), (2, 4)), ((2, 3), (1, 5)), ((2, 4), (0, 3)), ((1, 5), (2, 4)),
     ((1, 5), (0, 3)), ((1, 3), (4, 5)), ((0, 3), (1, 4)), ((1, 5), (2, 3)), ((1, 5), (0, 2)),
-)
+)
 
 #: The generator of the cyclic Golay code: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101

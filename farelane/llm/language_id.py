@@ -264,4 +264,4 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return predict_languages(docs.select("doc_id", "text"), models).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("_language.lang").alias("lang_pred"),
         F.col("_language.score").alias("score"), F.col("_language.accepted").alias("accepted"),
-    )
+    )

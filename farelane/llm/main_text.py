@@ -37,7 +37,7 @@ BOILERPLATE_NAMES = frozenset(
         "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
         "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
     }
-)
+)
 #: What may stand beside such a word in a longer name, as in ``comment-list``; ``share-price`` is no mark.
 LAYOUT_NAMES = frozenset(
     "area bar block bottom box container content form global group header inner item left links list main outer page "
@@ -49,7 +49,7 @@ INLINE = frozenset(
         "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
         "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
     }
-)
+)
 #: Elements without an end or around the whole page; they are not followed as surroundings.
 _UNFOLLOWED = frozenset({"area", "base", "body", "br", "col", "embed", "hr", "html", "img", "input", "link", "meta", "param", "source", "track", "wbr"})
 #: Elements that often stay open: they are followed only where their names mark them, or within one that is.
@@ -60,7 +60,7 @@ _ROWS = _CELLS | {"tr"}
 _ENDS = {
     "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}), "option": frozenset({"option"}),
     "td": _CELLS, "th": _CELLS, "tr": _ROWS, "tbody": _ROWS, "thead": _ROWS, "tfoot": _ROWS,
-}
+}
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"

@@ -99,7 +99,7 @@ def _proven(nodes: DataFrame, top: bool = False) -> DataFrame:
         roots = trees.select(
             F.lit(None).cast("string").alias("tree"), (F.col("n") - 1).alias("place"), F.lit(blocks.count()).cast("long").alias("size"),
             "hash", F.struct("tree").alias("item"),
-        )
+        )
         above = _proven(roots, top=True).select("item.tree", F.lit(0).alias("place"), "proof", F.col("leaf").alias("subroot"), "root")
     else:
         above = blocks.select("tree", "place", F.array().cast(PROOF_TYPE).alias("proof"), F.col("hash").alias("subroot"), F.col("hash").alias("root"))
@@ -122,7 +122,7 @@ def build_manifest(docs: DataFrame, carry: dict[str, Column] | None = None) -> D
     leaves = docs.select(
         F.col("source").cast("string").alias("tree"), leaf_digest([F.col(c) for c in LEAF_COLUMNS]).alias("hash"),
         F.struct(*[value.alias(name) for name, value in carried.items()]).alias("item"),
-    )
+    )
     leaves = saved(leaves.withColumn("id", F.col("item.doc_id")), "manifest-leaves")
     sizes = broadcast_if_small(saved(leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size")), "manifest-sources"))
     placed = number_in_order(leaves, ["id", "hash"], "n", ["tree"], keep=lambda rows: saved(rows, "manifest-order"))
@@ -154,4 +154,4 @@ def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
     return folded.select(
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
-    )
+    )

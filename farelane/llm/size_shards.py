@@ -86,7 +86,7 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
         "doc_id", "size", "text_crc32",
         F.least(F.floor(middle * shards / max(total, 1)), F.lit(shards - 1)).cast("int").alias("shard"),
         (F.col("_rows_before") + F.col("_rows_to") - 1).alias("_place"),
-    )
+    )
     placed = saved(placed, "shard-places")
     firsts = placed.groupBy("shard").agg(F.min("_place").alias("_first"))
     return placed.join(F.broadcast(firsts), "shard").select(

@@ -53,7 +53,7 @@ def _piece_encoder(path: str) -> PieceEncoder:
 def write_token_files(
     docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text",
     tokenizer_dir: str | None = None, end_id: int = END_OF_DOCUMENT,
-) -> None:
+) -> None:
     """Encode every whole text, add ``end_id`` and write ORC files under ``path``.
 
     Columns: ``doc_id``, ``file_no`` (ascending with ``doc_id``), ``first_token``

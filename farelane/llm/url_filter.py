@@ -165,7 +165,7 @@ def judge_urls(
     return found.select(
         *keep, "host", "path", F.col("_found.rule").alias("rule"),
         F.coalesce("_found.verdict", F.lit(default)).alias("verdict"),
-    )
+    )
 
 
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

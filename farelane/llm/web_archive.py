@@ -105,7 +105,7 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     rows = lines.select(
         text.alias("value"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"), F.monotonically_increasing_id().alias("row"),
-    )
+    )
     rows = rows.withColumn("_head", F.substring_index("value", _END, 1))
     rows = rows.withColumn("_body", F.expr(f"substring(value, length(_head) + {end + 1})"))
 
@@ -117,7 +117,7 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     read = F.octet_length("_body")
     body = F.when(read == size, F.col("_body")).when(
         read == size + end, F.expr(f"left(_body, length(_body) - {end})")
-    ).otherwise(F.raise_error(F.lit("a record's length is not the one it states")).cast("string"))
+    ).otherwise(F.raise_error(F.lit("a record's length is not the one it states")).cast("string"))
     rows = rows.withColumn("_whole", body)
     rows = rows.withColumn("payload", F.expr(f"substring(_whole, {len(_HTTP) + 1})"))
     response = field("WARC-Type") == "response"
@@ -131,7 +131,7 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
         field("WARC-Refers-To", rf"<{_RECORD}([^>]*)>").cast("long").alias("refers_to"),
         "file", "block_start", "row",
         (F.octet_length("_head") + F.lit(opening + 2 * end) + size).alias("length"),
-    )
+    )
 
 
 def url_key(url: Column) -> Column:
@@ -147,7 +147,7 @@ def write_index(records: DataFrame, path: str) -> None:
     entries = records.select(
         url_key(F.col("url")).alias("url_key"), "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
         "file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length",
-    )
+    )
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -18,7 +18,7 @@ from farelane.llm.work_tables import new_path
 ODD_TEXTS = [
     None, "", " ", "  \n ", "a  b", " \n x", "aaaaaaa aaa  \n\n  b   ", "it's  's x　 y", "日本語 \U0001f600 é\x1c z",
     "one two three four", "ONE two Three four", "<|endoftext|> 12,5 km", "word " * 3000, "x" * 4000,
-]
+]
 SCHEMA = "doc_id long, text string, _hash string, rule string"
 
 
@@ -70,7 +70,7 @@ def test_exact_copies(spark):
     found = exact_copies.copy_groups(docs).collect()
     assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [
         (0, 2, 2), (1, 1, 2), (1, 1, 2), (2, 2, 2), (3, 4, 2), (4, 4, 2), (5, 5, 1),
-    ]
+    ]
     assert sum(r.kept for r in found) == 4
     left = exact_copies.without_copies(docs)
     assert left.columns == docs.columns
@@ -100,7 +100,7 @@ def test_copies_among_many_alike_texts(spark, monkeypatch, few):
     assert left.columns == names
     assert sorted(map(tuple, left.collect())) == sorted(
         (k, texts[k], *[f"{n}{k}" for n in names[2:]]) for k in (max(own) for own in groups.values())
-    )
+    )
 
 
 def test_unique_texts_stay_unhashed_among_many_alike(spark, monkeypatch):
@@ -108,7 +108,7 @@ def test_unique_texts_stay_unhashed_among_many_alike(spark, monkeypatch):
     rows = table(spark, ["aa", "aa", "bb", "ccc", "dddd"]).select(F.octet_length("text").alias("_bytes"), F.xxhash64("text").alias("_prefix"), "text")
     assert sorted((r.text, r._alike) for r in exact_copies._marked(rows).collect()) == [
         ("aa", True), ("aa", True), ("bb", False), ("ccc", False), ("dddd", False),
-    ]
+    ]
 
 
 def near_truth(texts: list[str | None]) -> list[int]:
@@ -182,7 +182,7 @@ def test_leaks_with_names_at_sentence_starts_and_attached_units():
     texts = [
         apples.replace("Tom", "Ann"), "Look: " + apples.replace("Tom", "Ann").replace("5", "7"), apples.lower(), apples.upper(),
         road.replace("120km", "80 miles").replace("30km", "20 miles"), "so " + friends.lower(), "Tom has many apples. Ann eats 2. How are you?",
-    ]
+    ]
     assert leaked([apples, road, friends], texts) == {(0, 0), (1, 0), (2, 0), (3, 0), (4, 1), (5, 2)}
 
 
@@ -198,7 +198,7 @@ def test_short_questions_need_their_own_values():
     texts = [
         "He asked who wrote Python in his talk", "he asked: who wrote Hamlet", "WHO WROTE HAMLET?", "What is 6 + 7? What is 5 + 7!",
         "What is 6 + 9?", "How far is 15 km in miles?", "So how far is 12 km in miles?", "Who wrote Hamlet's\nsources",
-    ]
+    ]
     # The last question has five other words, so its template is enough.
     assert leaked(questions, texts) == {(1, 0), (2, 0), (3, 1), (5, 2), (6, 2)}
 
@@ -212,7 +212,7 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     odd = language_id.predict_languages(table(spark, [None, "", "12 \u2764\ufe0f 5 \U0001f600", "Это текст"]), models)
     assert [(r._language.lang == "und", r._language.accepted) for r in odd.orderBy("doc_id").collect()] == [
         (True, False), (True, False), (True, False), (False, False),
-    ]
+    ]
 
 
 def test_a_language_column_of_the_table_stays(spark, sf_mid):

@@ -100,7 +100,7 @@ def test_archive_round_trip(spark):
     pages = [
         (1, "http://b.org/x", long), (2, "http://a.org/", long), (3, None, None), (4, "http://a.org/", "short"),
         (5, "http://a.org/\n", "short"), (6, "http://c.org", record), (7, "", "é\n\r\n\r\n"),
-    ]
+    ]
     archive = web_archive.write_archive(spark.createDataFrame(pages, SCHEMA).repartition(3), new_path(spark, "archive"))
     records = web_archive.read_archive(spark, archive)
     index = new_path(spark, "index")
