@@ -102,7 +102,7 @@ def star_monthly_versions(spark: SparkSession, source_dir: str, target: str | No
     return held.select(
         F.col("label").cast("date").alias("landed_month"), F.col("dim_time").alias("time_rows"),
         F.col("dim_payment").alias("payment_rows"), F.col("fact_trips").alias("fact_rows"), "fare_total",
-    )
+    )
 
 
 STAR_MONTHLY_VERSIONS_SQL = f"""WITH {STAR_CTE}, months AS (

@@ -35,7 +35,7 @@ def read_landed_lines(spark: SparkSession, path: str, name_column: str | None =
         name.alias("file_name"), F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_place"),
-    )
+    )
     numbered = number_runs(stored(lines, "landed-lines"), ["_split"], "_split", "line_no", ["_file"])
     return numbered.select("file_name", "line_no", "line", "landed_at")
 

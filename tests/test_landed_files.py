@@ -59,7 +59,7 @@ def test_columns_are_bound_by_each_file_s_own_header(spark, scratch_dir):
     found = {r.id: (r.fare, str(r["at"]), r.note, r.extra) for r in df.collect()}
     one = "2018-03-04 13:05:22"
     assert found == {1: (2.5, one, "x", None), 2: (None, "None", "7", None), 3: (1000.0, "None", 'a, "b"', None),
-                     5: (4.0, one, None, 9), 6: (float("inf"), "None", one, None)}
+                     5: (4.0, one, None, 9), 6: (float("inf"), "None", one, None)}
 
 
 def test_both_time_spellings_are_read(spark, scratch_dir):
@@ -84,7 +84,7 @@ def test_every_file_is_judged(spark, scratch_dir):
     assert {r[0]: tuple(r[1:]) for r in checks.collect()} == {
         "good.csv": ("readable", 2, 0, 0), "broken.csv": ("unreadable", 2, 0, 0), "uneven.csv": ("readable", 4, 1, 1),
         "blank.csv": ("empty", 0, 0, 0), "quoted.csv": ("unreadable", 1, 0, 0),
-    }
+    }
     damaged = spark.read.parquet(f"{scratch_dir}/report/damaged_records")
     assert sorted(map(tuple, damaged.collect())) == [("uneven.csv", 2, "1"), ("uneven.csv", 3, "1,2,3")]
 

@@ -72,7 +72,7 @@ def test_spares_take_the_place_of_withdrawn_trips(spark, sf_small, scratch_dir,
             "landed_at": F.expr(f"timestamp_ntz '2019-01-0{k + 1} 00:00:00'"),
         })
         for k in range(3)
-    ]
+    ]
     for part in parts:
         trip_archive.archive_trips(spark, scratch_dir, part)
 
