@@ -8,10 +8,11 @@ two texts with so many lists in common share one of those (prefix), and the
 longest lists are left to the count (skip).
 
 Groups of thousands of similar texts would still give millions of pairs.  So a
-first round takes from each list only the best partner of every text, and links
-those whose full sets confirm it.  A second round takes every remaining pair
-between texts that are not connected yet.  Texts with equal sets are one text
-throughout.
+first round compares each text with a bounded number of others in a list, takes
+the best partner, and links those whose full sets confirm it.  A second round
+takes every pair between texts that are not connected yet, and only those: the
+texts of a large group meet the few strangers in a list, not each other.  Texts
+with equal sets are one text throughout.
 """
 
 from __future__ import annotations
@@ -40,8 +41,11 @@ COORDINATES, MATCHES = 16, 5
 #: Further coordinates that only estimate similarity, and how many must agree
 #: (0.00003 of the pairs at the limit have fewer).
 SKETCH, SKETCH_MATCHES = 128, 76
-#: Texts of a posting list that are compared at once; longer lists are dealt into pairs of blocks.
+#: Texts of a posting list that are compared at once; longer lists are dealt into blocks.
 BLOCK = 1_000
+#: How often a long list is dealt in the first round.  Each time others meet, so
+#: that a group of similar texts grows together across blocks.
+DEALS = 2
 
 _BATCH_BYTES = 3 << 20
 _PAIRS = 1 << 17
@@ -151,15 +155,12 @@ def _posted(texts: DataFrame) -> DataFrame:
     return posted.select(F.col("_entry.list").alias("list"), F.col("_entry.size").alias("size"), "node", "n_shingles", "lists", "sizes", "sketch")
 
 
-def _pairs_within(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows of the same group, a bounded number at a time; the later row comes first."""
-    row = np.arange(starts[0], ends[-1])
-    earlier = row - np.repeat(starts, ends - starts)
-    for lo, hi in in_blocks(earlier.tolist(), _PAIRS):
-        n = earlier[lo:hi]
-        later = np.repeat(row[lo:hi], n)
-        first = np.repeat(row[lo:hi] - n - np.cumsum(n) + n, n)
-        yield later, first + np.arange(len(later))
+def _pairs_with_earlier(first: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of each row with the ``count`` rows from ``first`` on, a bounded number at a time."""
+    for lo, hi in in_blocks(count.tolist(), _PAIRS):
+        n = count[lo:hi]
+        start = np.repeat(first[lo:hi] - np.cumsum(n) + n, n)
+        yield np.repeat(np.arange(lo, hi), n), start + np.arange(len(start))
 
 
 #: What a comparison of posting lists gives: pairs of nodes, or members of lists.
@@ -196,23 +197,70 @@ def _true_links(table: pa.Table, later: np.ndarray, earlier: np.ndarray, agree:
     return [node[[link[k] for link in links]] if links else node[:0] for k in range(2)]
 
 
-def _compared(posted: DataFrame, result: Callable[..., list[np.ndarray]], schema: str) -> DataFrame:
-    """Distinct rows that ``result`` makes of the similar pairs within each posting list.
+def _dealt_at_random(posted: DataFrame) -> DataFrame:
+    """The rows of each list in blocks ``_i``, long lists DEALS times over.
+
+    A text meets at most about DEALS * BLOCK others of a list, however long it is."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    deals = F.when(blocks > 1, F.sequence(F.lit(0), F.lit(DEALS - 1))).otherwise(F.array(F.lit(0)))
+    dealt = posted.withColumn("_deal", F.explode(deals))
+    block = F.col("_deal") * blocks + F.pmod(F.xxhash64("node", "_deal"), blocks)
+    return dealt.select("*", block.alias("_i"), block.alias("_j"), block.alias("_own")).drop("_deal")
+
+
+def _mixed_lists(rooted: DataFrame) -> DataFrame:
+    """Lists with more than one ``root``, and the number of blocks that each is dealt into.
+
+    In a long list the texts of the largest component have ``_inner`` blocks of
+    their own; all others go to ``_outer`` blocks."""
+    of_root = rooted.groupBy("list", "root").agg(F.count(F.lit(1)).alias("_n"))
+    lists = of_root.groupBy("list").agg(F.max(F.struct("_n", "root")).alias("_top"), F.sum("_n").alias("_all"), F.count(F.lit(1)).alias("_roots"))
+    long = F.col("_all") > BLOCK
+    inner = F.when(long, F.col("_top._n")).otherwise(0)
+    return lists.filter("_roots > 1").select(
+        "list",
+        F.when(long, F.col("_top.root")).alias("_largest"),
+        F.ceil(inner / BLOCK).alias("_inner"),
+        F.ceil((F.col("_all") - inner) / BLOCK).alias("_outer"),
+    )
+
+
+def _dealt_across(rooted: DataFrame, lists: DataFrame) -> DataFrame:
+    """The rows of the given mixed lists in cells ``_i``, ``_j``, so that any two with another ``root`` meet in one.
+
+    The blocks of a list's largest component meet only those of the others: with
+    few others, every row is copied a few times, whatever the length of the list."""
+    rows = rooted.join(lists, "list")
+    inside = F.coalesce(F.col("root") == F.col("_largest"), F.lit(False))
+    node, others = F.xxhash64("node"), F.when(inside, F.col("_outer")).otherwise(F.col("_outer") + F.col("_inner"))
+    rows = rows.select(
+        *rooted.columns,
+        F.when(inside, F.col("_outer") + F.pmod(node, F.col("_inner"))).otherwise(F.pmod(node, F.col("_outer"))).alias("_own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), others - 1)).alias("_other"),
+    )
+    return rows.select("*", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j")).drop("_other")
+
+
+def _compared(dealt: DataFrame, result: Callable[..., list[np.ndarray]], schema: str) -> DataFrame:
+    """Distinct rows that ``result`` makes of the similar pairs within each dealt block of a list.
 
     A column ``root`` names the components found so far; pairs within one are left out."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = posted.withColumn("_own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("*", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j")).drop("_other")
     key = ["list", "_i", "_j"]
-    ordered = dealt.repartition(*key).sortWithinPartitions(*key, "node")
+    runs = [*key, "root"] if "root" in dealt.columns else key
+    ordered = dealt.repartition(*key).sortWithinPartitions(*runs, "node")
     names = [c.split()[0] for c in schema.split(", ")]
 
+    def starts(table: pa.Table, columns: list[str]) -> np.ndarray:
+        """For each row, the first one with the same values."""
+        values = np.stack([table[c].to_numpy() for c in columns])
+        new = np.concatenate([[True], (values[:, 1:] != values[:, :-1]).any(axis=0)])
+        return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, key):
-            group = np.stack([table[c].to_numpy() for c in key])
-            starts = np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0)]))
-            columns = result(table, *_similar(table, starts, np.append(starts[1:], len(table))))
+            first = starts(table, key)
+            until = starts(table, runs) if runs != key else np.arange(len(first))
+            columns = result(table, *_similar(table, first, until - first))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     return ordered.mapInArrow(compared, schema).distinct()
@@ -241,8 +289,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of rows that meet the thresholds, and how many sketch coordinates agree."""
+def _similar(table: pa.Table, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a row with one of the ``count`` from ``first`` on that meet the
+    thresholds, and how many sketch coordinates agree."""
     column = {c: table[c].to_numpy() for c in ("list", "_i", "_j", "_own", "size", "n_shingles")}
     lists, sizes = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]).reshape(-1, COORDINATES) for name in ("lists", "sizes"))
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, SKETCH)
@@ -250,14 +299,11 @@ def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     own_size, own_list = column["size"][:, None], column["list"][:, None]
     before = (sizes < own_size) | ((sizes == own_size) & (lists < own_list))
     found = []
-    for later, earlier in _pairs_within(starts, ends):
+    for later, earlier in _pairs_with_earlier(first, count):
         n, m = column["n_shingles"][later], column["n_shingles"][earlier]
         fits = 100 * np.minimum(n, m) >= SIMILAR_PERCENT * np.maximum(n, m)
         across = column["_i"][later] != column["_j"][later]
         fits &= ~across | (column["_own"][later] != column["_own"][earlier])
-        if "root" in table.column_names:
-            root = table["root"].to_numpy()
-            fits &= root[later] != root[earlier]
         later, earlier = later[fits], earlier[fits]
         same = lists[later] == lists[earlier]
         fits = (same.sum(axis=1) >= MATCHES) & ~(same & before[later]).any(axis=1)
@@ -287,7 +333,7 @@ def _full_sets(nodes: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame
 
 def _best_links(posted: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
     """Links between texts and their best partners, confirmed on the full sets."""
-    pairs = saved(_compared(posted, _best_pairs, _PAIR), "best-pairs")
+    pairs = saved(_compared(_dealt_at_random(posted), _best_pairs, _PAIR), "best-pairs")
     sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), texts, rows)
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_x")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_y")), "b")
@@ -302,10 +348,11 @@ def _other_links(posted: DataFrame, roots: DataFrame, texts: DataFrame, rows: Da
     Their pairs can be many and few of them hold, so they are confirmed where
     they are found, in lists that carry the sets of the texts in question."""
     rooted = posted.join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = rooted.groupBy("list").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).filter("_low != _high")
-    members = saved(_compared(rooted.join(mixed.select("list"), "list", "left_semi"), _members, _MEMBER), "list-members")
+    lists = broadcast_if_small(saved(_mixed_lists(rooted), "mixed-lists"))
+    members = saved(_compared(_dealt_across(rooted, lists), _members, _MEMBER), "list-members")
     sets = _full_sets(members.select("node").distinct(), texts, rows)
-    return saved(_compared(rooted.join(members, ["list", "node"], "left_semi").join(sets, "node"), _true_links, _PAIR), "other-links")
+    members = rooted.join(members, ["list", "node"], "left_semi")
+    return saved(_compared(_dealt_across(members, lists).join(sets, "node"), _true_links, _PAIR), "other-links")
 
 
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

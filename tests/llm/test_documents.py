@@ -144,8 +144,32 @@ def test_long_posting_lists_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 3)
     base = words(5, 200)
     texts = [" ".join([*base[:k], f"new{k}", *base[k + 1 :]]) for k in range(0, 200, 9)]
+    # Texts that have half of theirs in common with the group are in its lists, but not similar enough.
+    texts += [" ".join([*base[:110], *words(100 + k, 90)]) for k in range(8)] + [" ".join([*base[:110], *words(100, 89), "end"])]
     found = near_copies.near_copy_groups(table(spark, texts)).collect()
-    assert {r.component_id for r in found} == {0}
+    assert [r.component_id for r in sorted(found)] == near_truth(texts)
+
+
+def test_strangers_in_a_long_list_meet_every_text_once(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 10)
+    copies = []
+    for members in (200, 800):
+        roots = [0] * members + [1, 1, 2, 3]
+        rows = spark.createDataFrame([(7, len(roots), k, root) for k, root in enumerate(roots)], "list long, size long, node long, root long")
+        cells = {}
+        dealt = near_copies._dealt_across(rows, near_copies._mixed_lists(rows)).collect()
+        for row in dealt:
+            cells.setdefault((row._i, row._j), []).append(row)
+        met = [
+            frozenset((a.node, b.node))
+            for (i, j), own in cells.items() for a in own for b in own
+            if a.node < b.node and a.root != b.root and (i == j or a._own != b._own)
+        ]
+        assert len(met) == len(set(met)) == 4 * members + 5
+        copies.append(len(dealt))
+        # The first round is bounded as well.
+        assert near_copies._dealt_at_random(rows).count() == near_copies.DEALS * len(roots)
+    assert copies[1] < 4.5 * copies[0]
 
 
 def test_leaks_with_other_numbers_and_names(spark):
