@@ -481,19 +481,19 @@ def zone_pair_trip_time_matrix(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # The valid trips without re-sent copies.
-_KEPT = f"SELECT * FROM valid WHERE row_ord IN (SELECT min(row_ord) FROM trip_records GROUP BY {_FEED})"
+KEPT_TRIPS_SQL = f"SELECT * FROM valid WHERE row_ord IN (SELECT min(row_ord) FROM trip_records GROUP BY {_FEED})"
 
 REVENUE_ARRIVAL_TRIANGLE_SQL = _with_valid(f""", monthly AS (
   SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
          CAST(date_trunc('month', landed_at) AS DATE) AS landed_month,
          CAST(count(*) AS BIGINT) AS trips, coalesce(sum(total_amount), 0e0) AS revenue
-  FROM ({_KEPT}) GROUP BY 1, 2
+  FROM ({KEPT_TRIPS_SQL}) GROUP BY 1, 2
 )
 SELECT *, CAST(sum(trips) OVER so_far AS BIGINT) AS trips_to_date, sum(revenue) OVER so_far AS revenue_to_date,
        sum(trips) OVER so_far / sum(trips) OVER (PARTITION BY pickup_month) AS landed_share
 FROM monthly WINDOW so_far AS (PARTITION BY pickup_month ORDER BY landed_month)""")
 
-FLEET_PEAK_BY_HOUR_SQL = _with_valid(f""", kept AS ({_KEPT}), hours AS (
+FLEET_PEAK_BY_HOUR_SQL = _with_valid(f""", kept AS ({KEPT_TRIPS_SQL}), hours AS (
   SELECT unnest(generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-12-31 23:00:00', INTERVAL 1 HOUR)) AS hour_start
 ), instants AS (
   SELECT hour_start AS moment FROM hours UNION SELECT tpep_pickup_datetime FROM kept WHERE year(tpep_pickup_datetime) = 2018
