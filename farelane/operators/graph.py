@@ -93,3 +93,24 @@ def route_links(valid: DataFrame, min_trips: int = 20) -> DataFrame:
     b = F.greatest("PULocationID", "DOLocationID")
     pairs = valid.filter(F.col("PULocationID") != F.col("DOLocationID")).groupBy(a.alias("a"), b.alias("b"))
     return pairs.agg(F.count(F.lit(1)).alias("trips")).filter(F.col("trips") >= min_trips).select("a", "b")
+
+
+def shortest_chains(links: DataFrame) -> DataFrame:
+    """``src, dst, cost`` of the cheapest chain of links between any two nodes that one connects.
+
+    ``links`` has the same columns, with costs of 0 or more.  Every round joins
+    chains end to end, which doubles their length, until no cost falls any more.
+    The work of a round grows with the cube of the number of nodes, so this is
+    for graphs of a few thousand at most, such as zones."""
+    chains = materialize(links.groupBy("src", "dst").agg(F.min("cost").alias("cost")))
+    while True:
+        onward = chains.select(F.col("src").alias("dst"), F.col("dst").alias("_end"), F.col("cost").alias("_more"))
+        joined = chains.join(onward, "dst").filter("src <> _end").select(
+            "src", F.col("_end").alias("dst"), (F.col("cost") + F.col("_more")).alias("cost"), F.lit(None).cast("double").alias("_known")
+        )
+        merged = chains.withColumn("_known", F.col("cost")).unionByName(joined)
+        chains = materialize(merged.groupBy("src", "dst").agg(F.min("cost").alias("cost"), F.min("_known").alias("_known")))
+        settled = chains.filter("_known IS NULL OR cost < _known").isEmpty()
+        chains = chains.drop("_known")
+        if settled:
+            return chains

@@ -9,7 +9,9 @@ from farelane.config import DROPOFF, PICKUP
 from farelane.functions.times import micros_between, parse_feed_time
 from farelane.functions.values import finite_or_null
 from farelane.operators.features import valid_trips
-from farelane.operators.reports import CHARGE_COLUMNS, copy_key
+from farelane.operators.graph import shortest_chains
+from farelane.operators.reports import CHARGE_COLUMNS, ROUTE, copy_key
+from farelane.operators.sketches import values_at_ranks
 from farelane.session import broadcast_if_small, materialize
 
 DRIFT_MEASURES: tuple[str, ...] = ("trip_distance", "trip_duration_minutes", "speed_mph", "fare_amount", "tip_amount")
@@ -113,3 +115,22 @@ def next_fare_wait(rows: DataFrame, year: int = 2018) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("off"))), F.lit(0)).alias("followed"),
         F.percentile("wait", F.lit(0.5), F.col("off")).alias("median_wait_minutes"),
     )
+
+
+def zone_travel_times(valid: DataFrame, zones: DataFrame) -> DataFrame:
+    """Median minutes between all ordered pairs of known zones, driven directly and
+    by the quickest chain of driven routes; null where there is none."""
+    known = zones.filter("Borough IS NULL OR Borough <> 'Unknown'").select("LocationID").distinct()
+    trips = valid.filter("PULocationID <> DOLocationID").select(*ROUTE, "trip_duration_minutes")
+    for zone in ROUTE:
+        trips = trips.join(broadcast_if_small(known.select(F.col("LocationID").alias(zone))), zone, "left_semi")
+    n = F.col("n")
+    middle = {"mid_lo": (0.5, F.floor((n + 1) / 2)), "mid_hi": (0.5, F.floor(n / 2) + 1)}
+    direct = values_at_ranks(trips, list(ROUTE), "trip_duration_minutes", middle)
+    direct = materialize(direct.select(*ROUTE, ((F.col("mid_lo") + F.col("mid_hi")) / 2).alias("direct_minutes")))
+    chains = shortest_chains(direct.toDF("src", "dst", "cost")).toDF(*ROUTE, "chain_minutes")
+    # The few zones, paired within one row.
+    grid = known.agg(F.collect_set("LocationID").alias("_all")).select(F.explode("_all").alias(ROUTE[0]), "_all")
+    grid = grid.select(ROUTE[0], F.explode("_all").alias(ROUTE[1])).filter("PULocationID <> DOLocationID")
+    pairs = grid.join(direct, list(ROUTE), "left").join(chains, list(ROUTE), "left")
+    return pairs.select(*[F.col(c).cast("long").alias(c) for c in ROUTE], "direct_minutes", "chain_minutes")

@@ -1,4 +1,4 @@
-"""Recovered fares, monthly drift and waits for the next fare, over landed trip tables."""
+"""Recovered fares, monthly drift, waits for the next fare and travel times, over landed trip tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from farelane.operators import trends
 from farelane.operators.features import valid_trips, with_validity
 from farelane.plans.reports import KEPT_TRIPS_SQL
 from farelane.plans.stages import VALID_TRIPS_CTE
-from farelane.sources.tables import read_trip_records
+from farelane.sources.tables import read_taxi_zones, read_trip_records
 
 
 def missing_fare_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def next_fare_wait(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.next_fare_wait(with_validity(read_trip_records(spark, source_dir)).filter("_valid"))
 
 
+def zone_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travel minutes between all pairs of zones, also those that no trip linked."""
+    return trends.zone_travel_times(valid_trips(read_trip_records(spark, source_dir)), read_taxi_zones(spark, source_dir))
+
+
 MISSING_FARE_RECOVERY_SQL = f"""WITH recovered AS (
   SELECT * REPLACE (round(total_amount - (extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge), 2) AS fare_amount)
   FROM trip_records
