@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from farelane.llm import benchmark_leaks, byte_bpe, exact_copies, language_id, near_copies, size_shards, token_files
@@ -270,6 +272,27 @@ def test_shards_are_even_and_gapless(spark):
         assert sorted(own.slot) == list(range(len(own)))
 
 
+@pytest.mark.parametrize("range_rows", [3, 40, 10**6])
+def test_shards_equal_one_sorted_list(spark, range_rows):
+    texts = [None, "", "x" * 9000, *["copy of one text"] * 150, *(" ".join(words(k, k % 30)) for k in range(150))]
+    # Repeated ids and null ones, too.
+    rows = [(None if k % 50 == 7 else k // 2, t, "h", "r") for k, t in enumerate(texts)]
+    found = size_shards.assign_shards(spark.createDataFrame(rows, SCHEMA), 7, range_rows=range_rows).collect()
+
+    def signed(text: str) -> int:
+        digest = xxhash.xxh64_intdigest(text.encode(), 42)
+        return digest - (1 << 64) if digest >> 63 else digest
+
+    ordered = sorted((signed(t or ""), -1 if i is None else i, len(t or "") + 16, zlib.crc32((t or "").encode())) for i, t, *_ in rows)
+    total, before, slots, expected = sum(r[2] for r in ordered), 0, Counter(), []
+    for _, doc_id, size, crc in ordered:
+        shard = min(int((before + size / 2) * 7 / total), 6)
+        expected.append((doc_id, size, crc, shard, slots[shard]))
+        before += size
+        slots[shard] += 1
+    assert sorted((-1 if r.doc_id is None else r.doc_id, *r[1:]) for r in found) == sorted(expected)
+
+
 def test_empty_tables(spark, empty):
     item = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert byte_bpe.round_trip(empty).count() == 0
