@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
+
+import pytest
 
 from farelane.llm import main_text, url_filter, web_archive
 from farelane.llm.work_tables import new_path
@@ -32,11 +36,39 @@ def test_longest_rule_decides(spark):
 def test_colliding_digests_are_told_apart(monkeypatch, tmp_path):
     monkeypatch.setattr(url_filter, "_digest", lambda text: 7)
     file = tmp_path / "rules"
-    file.write_bytes(url_filter.build_rule_index([("a.com/", "block"), ("b.com/", "allow")]))
+    file.write_bytes(b"".join(url_filter.build_rule_indexes([("a.com/", "block"), ("b.com/", "allow")])))
     index = url_filter.RuleIndex(str(file))
     assert index.judge(["a.com", "b.com", "c.com"], ["/", "/", "/"]) == [("a.com/", "block"), ("b.com/", "allow"), (None, None)]
 
 
+@pytest.mark.parametrize("most_bytes", [1, 200, 1 << 30])
+def test_rules_in_any_number_of_files_equal_a_plain_search(spark, most_bytes):
+    # Made up for the test; "b.io/" and "io/ab" have the same length.
+    luck = random.Random(5)
+    hosts = [".".join(luck.choices(["a", "b", "io", ""], k=luck.randint(1, 4))) for _ in range(60)]
+    paths = ["", "/", *("/" + "".join(luck.choices("ab/", k=luck.randint(1, 4))) for _ in range(20))]
+    rules = {luck.choice(hosts) + luck.choice(paths): luck.choice(["allow", "block"]) for _ in range(40)}
+    rules |= {"b.io/": "block", "io/ab": "allow"}
+    urls = [f"http://{luck.choice(hosts)}{luck.choice(paths)}{luck.choice(['', '?a/b', '#/a'])}" for _ in range(400)]
+    urls += ["http://b.io/ab", "x", None, "http://" + "a." * 20_000 + "b.io/"]
+
+    def longest(url):
+        if not url or "://" not in url:
+            return None
+        host, slash, path = re.split("[?#]", url.split("://", 1)[1])[0].partition("/")
+        fits = [
+            rule for rule in rules
+            if host and f".{host}".endswith("." + rule.partition("/")[0]) and (slash + path).startswith("".join(rule.partition("/")[1:]))
+        ]
+        return max(fits, key=lambda rule: (len(rule), rule.index("/") if "/" in rule else len(rule)), default=None)
+
+    rows = spark.createDataFrame([(k, u, "own") for k, u in enumerate(urls)], "n long, url string, host string")
+    judged = url_filter.judge_urls(rows, "url", ["n", "host"], rules.items(), most_bytes=most_bytes)
+    assert judged.columns == ["n", "host", "_host", "path", "rule", "verdict"]
+    expected = [longest(u) for u in urls]
+    assert [(r.host, r.rule, r.verdict) for r in judged.orderBy("n").collect()] == [("own", e, rules.get(e, "allow")) for e in expected]
+
+
 #: Made up for the test.
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><ul><li><a>Home</a></li></ul></nav>
 <div class="ad">Buy this now</div><article><h1>A title</h1><p>Some wo<b>rd</b>s &amp;
@@ -69,6 +101,23 @@ def test_long_boxes_do_not_split_an_article():
     assert main_text.main_text(page, main_text.Weights()) == "A short lead. " + "The body. " * 30 + "The end"
 
 
+def test_the_region_is_the_best_of_all():
+    # Made up for the test; the weights add up exactly.
+    weights = main_text.Weights({"div": 0.5, "section": -0.25, "td": 0.25}, {"p": -1.5, "div": -1.0, "section": -2.0, "b": -0.25})
+    luck = random.Random(3)
+    for _ in range(200):
+        parts = ["one", "two words", "now three words", " ", "<p>", "</p>", "<div>", "</div>", "<section>", "</section>", "<b>x</b>"]
+        page = "".join(luck.choices(parts, k=luck.randint(0, 25)))
+        pieces = list(main_text.parse(page))
+        scores = [weights.of_tag(p.tag, p.around) if p.tag else len(p.text.split()) * weights.of_word(p.around) for p in pieces]
+        # Of equally good regions the first to end, and of those the shortest.
+        regions = [(sum(scores[i:j]), -j, i) for i in range(len(pieces)) for j in range(i + 1, len(pieces) + 1)]
+        best, end, start = max(regions, default=(0, 0, 0))
+        region = pieces[start:-end] if best > 0 else []
+        text = "".join(p.text if not p.tag else "" if p.tag in main_text.INLINE else " " for p in region)
+        assert main_text.main_text(page, weights) == " ".join(text.split())
+
+
 def article(body: str) -> str:
     return main_text.main_text(f"<body><nav>Home</nav><article>{body}</article></body>", main_text.Weights())
 
