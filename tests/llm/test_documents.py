@@ -67,6 +67,20 @@ def test_ids_equal_those_of_the_libraries(spark):
         start += len(ids)
 
 
+def test_readers_skip_rows_without_the_wanted_document(spark):
+    path = new_path(spark, "tokens")
+    token_files.write_token_files(spark.range(0, 90_000, 2).selectExpr("id AS doc_id", "'a' AS text").coalesce(1), path)
+
+    def rows_read(doc_id: int, expected: int) -> int:
+        found = token_files.read_token_files(spark, path).filter(F.col("doc_id") == doc_id)
+        assert len(found.collect()) == expected
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_read(40_000, 1) <= 20_000
+    # Odd ids lie between those of the file, so only the Bloom filter can tell that they are missing.
+    assert sum(rows_read(k, 0) == 0 for k in range(20_001, 60_000, 8_000)) >= 4
+
+
 def test_exact_copies(spark):
     docs = table(spark, ["same", "other", "same", None, "", "same "]).unionByName(table(spark, ["other"], first=1))
     found = exact_copies.copy_groups(docs).collect()
