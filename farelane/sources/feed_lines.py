@@ -20,6 +20,7 @@ from farelane.config import (
 )
 from farelane.functions.values import is_missing_token, to_decimal, to_integral
 from farelane.operators.ordinal import number_within_groups
+from farelane.operators.quality import with_columns_once
 from farelane.session import broadcast_if_small, materialize
 
 # Parser options: RFC 4180 quoting (a quote inside a quoted field is doubled),
@@ -59,9 +60,11 @@ def _field_schema(width: int) -> str:
 
 
 def fields_of(text: Column, width: int) -> Column:
-    """The first ``width`` fields of a CSV line as an array of texts; missing ones are null."""
-    parsed = F.from_csv(text, _field_schema(width), CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(width)])
+    """The first ``width`` fields of a CSV line as an array of texts; missing ones are null.
+
+    The parsed line stands in the expression once, so it is parsed once and not for every field."""
+    parsed = F.array(F.from_csv(text, _field_schema(width), CSV_OPTIONS))
+    return F.transform(parsed, lambda row: F.array(*[row[f"f{i}"] for i in range(width)]))[0]
 
 
 def header_width(headers: DataFrame) -> int:
@@ -81,9 +84,9 @@ def typed_value(name: str, raw: Column) -> Column:
 
 def header_names(headers: DataFrame, width: int) -> Column:
     """The names of a header; a field without one is named by its position, ``_c0`` being the first."""
-    given = F.from_csv(F.col("_header"), _field_schema(width), CSV_OPTIONS)
-    names = [F.coalesce(F.nullif(given[f"f{i}"], F.lit("")), F.lit(f"_c{i}")) for i in range(width)]
-    return F.slice(F.array(*names), F.lit(1), field_count(F.col("_header")))
+    given = fields_of(F.col("_header"), width)
+    names = F.transform(given, lambda name, i: F.coalesce(F.nullif(name, F.lit("")), F.concat(F.lit("_c"), i.cast("string"))))
+    return F.slice(names, F.lit(1), field_count(F.col("_header")))
 
 
 def field_count(line: Column) -> Column:
@@ -107,7 +110,8 @@ def text_records(
     raw = lines.select("file_name", "line_no", "line")
     headers = materialize(file_headers(raw))
     width = header_width(headers)
-    names = header_names(headers, width)
+    headers = with_columns_once(headers, {"_names": header_names(headers, width)})
+    names = F.col("_names")
     if columns is None:
         # One row per distinct name.
         listed = headers.select("file_name", F.posexplode(names).alias("_at", "name")).groupBy("name").agg(F.min(F.struct("file_name", "_at")).alias("_first"))
@@ -123,7 +127,8 @@ def text_records(
     numbered = number_within_groups(
         records.drop("_header_no"), ["file_name"], "line_no", "record_no", extra=positions, copies=True, first=first
     )
-    split = numbered.select("file_name", "record_no", fields_of(F.col("line"), width).alias("_fields"), "_positions")
+    # Once per line: as a plain column the split would be repeated for each wanted column.
+    split = with_columns_once(numbered, {"_fields": fields_of(F.col("line"), width)})
     texts = F.transform("_positions", lambda at: F.when(at > 0, F.try_element_at(F.col("_fields"), at)))
     return split.select("file_name", "record_no", texts.alias("_texts")), columns
 

@@ -131,3 +131,13 @@ def test_chunked_numbering_equals_row_number(spark):
     chunked = number_within_groups(df, ["g"], "pos", "n", chunk=97)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("pos")).cast("bigint"))
     assert sorted(map(tuple, chunked.select("g", "pos", "n").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_line_is_parsed_once_however_many_columns_are_wanted(spark):
+    # Made-up export with its columns in another order.
+    rows = [("a.csv", 1, "fare_amount,VendorID"), ("a.csv", 2, '"1,5",2'), ("a.csv", 3, "7.5,1,extra")]
+    records = feed_records(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\), line#\d+, Some\(", plan)) == 1  # the parser's arguments: options, text and time zone
+    got = [(r.record_no, r.VendorID, r.fare_amount) for r in records.orderBy("record_no").collect()]
+    assert got == [(1, 2, None), (2, 1, 7.5)]
