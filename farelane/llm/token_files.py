@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ _BATCH_BYTES = 24 << 20
 _SCHEMA = "doc_id long, file_no int, first_token long, n_tokens long, tokens array<int>"
 
 
+@lru_cache(maxsize=1)
 def _piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of a tokenizer file.  A Python worker keeps it, with the pieces it knows, for its next tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
 

@@ -320,3 +320,8 @@ def test_empty_tables(spark, empty):
     assert language_id.with_known_language(empty).count() == 0
     with pytest.raises(ValueError):
         language_id.train_models(empty.withColumn("lang", F.lit("en")))
+
+
+def test_a_worker_keeps_the_tokenizer_for_its_next_task():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    assert token_files._piece_encoder(path) is token_files._piece_encoder(path)
