@@ -50,16 +50,22 @@ ARCHIVE_WITHDRAW_FILES_SQL = (
 )
 
 
+#: Bytes of a trip's digest.  They can't be compressed, and every exchange carries them.
+DIGEST_BYTES = 16
+
+
 def landed_digest() -> Column:
     """A digest of the 17 feed columns as landed, the same for copies: null equals null, NaN equals NaN."""
     # Adding zero makes -0.0 the 0.0 that it equals.
     values = [(F.col(c) + F.lit(0.0)).alias(c) if c in DOUBLE_FEED_COLUMNS else F.col(c) for c in FEED_COLUMNS]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)), 1, DIGEST_BYTES)
 
 
 def _archived(spark: SparkSession, root: str, run: int) -> DataFrame:
     """Trips and spares as the runs before ``run`` left them: of a month that was written anew, only what came since."""
     rows = read_before(spark, f"{root}/{TRIPS}", f"{ARCHIVE_SCHEMA}, _copy binary, _run bigint, spare boolean", run)
+    # Older archives hold longer digests.
+    rows = rows.withColumn("_copy", F.substring("_copy", 1, DIGEST_BYTES))
     restated = read_before(spark, f"{root}/{RESTATED}", RESTATED_SCHEMA, run).groupBy("pickup_month").agg(F.max("run").alias("_since"))
     # One row per month.
     return rows.join(F.broadcast(restated), "pickup_month", "left").filter("_since IS NULL OR _run >= _since").drop("_since")
@@ -98,9 +104,12 @@ def archive_trips(spark: SparkSession, root: str, landed: DataFrame) -> None:
 
     # Copies share their pickup, so only the months of new trips can hold one.
     months = [r.pickup_month for r in trips.select("pickup_month").distinct().collect()]
-    known = _archived(spark, root, run).filter(F.col("pickup_month").isin(months) & ~F.col("spare")).select("_copy")
-    again = trips.select("_copy", ORDER_COLUMN).join(known, "_copy", "left_semi").select(ORDER_COLUMN)
-    _write_trips(trips, _later_copies(trips).unionByName(again).distinct(), root, run)
+    spares = _later_copies(trips)
+    if run:
+        known = _archived(spark, root, run).filter(F.col("pickup_month").isin(months) & ~F.col("spare")).select("_copy")
+        again = trips.select("_copy", ORDER_COLUMN).join(known, "_copy", "left_semi").select(ORDER_COLUMN)
+        spares = spares.unionByName(again).distinct()
+    _write_trips(trips, spares, root, run)
     _finish(fresh, root, run)
 
 

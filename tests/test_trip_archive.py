@@ -94,3 +94,14 @@ def test_spares_take_the_place_of_withdrawn_trips(spark, sf_small, scratch_dir,
     assert sources() == {"copy-2.csv": n} and sum(r.trips_after for r in report) == n
     withdraw("copy-2.csv")
     assert sources() == {}
+
+
+def test_short_digests_find_the_trips_of_an_archive_with_long_ones(spark, sf_small, scratch_dir, monkeypatch):
+    raw = read_trip_records(spark, sf_small)
+    with monkeypatch.context() as patch:
+        patch.setattr(trip_archive, "DIGEST_BYTES", 32)
+        trip_archive.archive_trips(spark, scratch_dir, raw.filter("landed_at < timestamp_ntz '2018-07-01 00:00:00'"))
+    whole = trip_archive.trip_archive_by_month(spark, sf_small, scratch_dir)
+    assert_same_rows(whole, trip_archive.TRIP_ARCHIVE_BY_MONTH_SQL, sf_small)
+    sizes = spark.read.parquet(f"{scratch_dir}/trips").groupBy("batch_id").agg(F.max(F.length("_copy")).alias("n")).collect()
+    assert {r.batch_id: r.n for r in sizes} == {0: 32, 1: 16}
