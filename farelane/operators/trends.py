@@ -85,8 +85,8 @@ def next_fare_wait(rows: DataFrame, year: int = 2018) -> DataFrame:
     same second are summed first, and the next pickup is sought within a zone's
     day, else taken from the first pickup of a later day, so that a busy zone is
     spread over its days."""
-    trips = rows.select(*copy_key()).distinct().select(
-        "PULocationID", "DOLocationID", parse_feed_time(PICKUP).alias("_up"), parse_feed_time(DROPOFF).alias("_off")
+    trips = rows.groupBy(copy_key()).agg(
+        *[F.min(c).alias(c) for c in ROUTE], F.min(parse_feed_time(PICKUP)).alias("_up"), F.min(parse_feed_time(DROPOFF)).alias("_off")
     ).filter(F.year("_up") == year)
     events = trips.select(
         F.inline(

@@ -17,8 +17,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelane.config import DOUBLE_FEED_COLUMNS, DROPOFF, FEED_COLUMNS, ORDER_COLUMN, PICKUP, feed_type
+from farelane.config import DROPOFF, FEED_COLUMNS, ORDER_COLUMN, PICKUP, feed_type
 from farelane.operators.features import valid_trips
+from farelane.operators.reports import copy_key
 from farelane.plans.stages import VALID_TRIPS_CTE
 from farelane.plans.star_load import MERGED_FILES, MERGED_FILES_SCHEMA, merges_done
 from farelane.session import broadcast_if_small, materialize, stored, warehouse_dir
@@ -56,9 +57,7 @@ DIGEST_BYTES = 16
 
 def landed_digest() -> Column:
     """A digest of the 17 feed columns as landed, the same for copies: null equals null, NaN equals NaN."""
-    # Adding zero makes -0.0 the 0.0 that it equals.
-    values = [(F.col(c) + F.lit(0.0)).alias(c) if c in DOUBLE_FEED_COLUMNS else F.col(c) for c in FEED_COLUMNS]
-    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)), 1, DIGEST_BYTES)
+    return copy_key(DIGEST_BYTES)
 
 
 def _archived(spark: SparkSession, root: str, run: int) -> DataFrame:
