@@ -46,7 +46,7 @@ def test_no_python_in_batch_plans(spark, sf_small, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-@pytest.mark.parametrize("job", [reports.trip_dedup, reports.landed_file_summary], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [reports.trip_dedup, reports.landed_file_summary, reports.revenue_arrival_triangle], ids=lambda f: f.__name__)
 def test_copies_are_found_by_a_short_key(spark, sf_small, job):
     exchanges = [line for line in _plan(job(spark, sf_small)).splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("store_and_fwd_flag" in line for line in exchanges)
