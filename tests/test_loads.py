@@ -164,6 +164,19 @@ def test_exports_load_without_truncated_files(spark, sf_small, scratch_dir):
     assert_same_rows(fact, stages.FACT_TRIPS_SQL, kept)
 
 
+def test_export_records_are_parsed_before_the_star_is_built(spark, sf_small, scratch_dir, monkeypatch):
+    given = []
+
+    def load(raw, writer, reader):
+        given.append(raw._jdf.queryExecution().optimizedPlan().toString())
+        return load_star(raw, writer, reader)
+
+    load_star = star_load.load_star
+    monkeypatch.setattr(star_load, "load_star", load)
+    star_load.export_star_load(spark, sf_small, target=os.path.join(scratch_dir, "parsed"))
+    assert len(given) == 1 and "from_csv" not in given[0]
+
+
 def test_tolerant_load_without_payment(spark, sf_small, scratch_dir):
     root = os.path.join(scratch_dir, "tolerant")
     raw = read_trip_records(spark, sf_small).drop("payment_type")
