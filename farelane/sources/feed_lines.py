@@ -9,6 +9,8 @@ header names by position.  A file delivered twice is read once.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,15 +75,34 @@ def header_width(headers: DataFrame) -> int:
     return max(int(width or 0), len(FEED_COLUMNS))
 
 
-def typed_value(name: str, raw: Column) -> Column:
-    """A field's text typed as the feed column ``name``; missing tokens are null."""
-    if name in INTEGER_FEED_COLUMNS:
-        return to_integral(raw)
-    if name in DOUBLE_FEED_COLUMNS:
-        return to_decimal(raw)
+def given_text(raw: Column) -> Column:
+    """The text itself; missing tokens are null."""
     return F.when(~is_missing_token(raw), raw)
 
 
+def feed_type(name: str) -> Callable[[Column], Column]:
+    """The function that types a field's text as the feed column ``name``; missing tokens become null."""
+    if name in INTEGER_FEED_COLUMNS:
+        return to_integral
+    return to_decimal if name in DOUBLE_FEED_COLUMNS else given_text
+
+
+def typed_texts(records: DataFrame, names: Sequence[str], types: Sequence[Callable[[Column], Column]]) -> DataFrame:
+    """``file_name, record_no`` and the texts of :func:`text_records` as columns ``names``, typed by ``types``.
+
+    The columns of one type are typed together, as an array.  With an expression for each
+    column the method that Spark generates is too large for the JVM to compile and runs slowly."""
+    alike: dict[Callable[[Column], Column], list[int]] = {}
+    for k, to_type in enumerate(types):
+        alike.setdefault(to_type, []).append(k)
+    arrays, columns = [], {}
+    for n, (to_type, places) in enumerate(alike.items()):
+        arrays.append(F.transform(F.array(*[F.col("_texts")[k] for k in places]), to_type).alias(f"_typed_{n}"))
+        columns |= {k: F.col(f"_typed_{n}")[at].alias(names[k]) for at, k in enumerate(places)}
+    key = ("file_name", "record_no")
+    return records.select(*key, *arrays).select(*key, *[columns[k] for k in range(len(names))])
+
+
 def header_names(headers: DataFrame, width: int) -> Column:
     """The names of a header; a field without one is named by its position, ``_c0`` being the first."""
     given = fields_of(F.col("_header"), width)
@@ -91,7 +112,12 @@ def header_names(headers: DataFrame, width: int) -> Column:
 
 def field_count(line: Column) -> Column:
     """Fields of a line: they split at commas outside double quotes, and an open quote lasts to the end."""
-    return F.length(F.regexp_replace(F.regexp_replace(line, '"[^"]*("|$)', ""), "[^,]", "")) + 1
+    return occurrences(F.regexp_replace(line, '"[^"]*("|$)', ""), ",") + 1
+
+
+def occurrences(text: Column, char: str) -> Column:
+    """How often ``char`` stands in ``text``."""
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
 
 
 def text_records(
@@ -139,9 +165,7 @@ def feed_records(
     """Typed records of every landed file: ``file_name, record_no`` and the feed
     columns, as :func:`text_records` binds them."""
     records, _ = text_records(lines, columns, first, ignore_case)
-    # A projection of its own, so that each field is taken out once per record.
-    texts = records.select("file_name", "record_no", *[F.col("_texts")[k].alias(f"_text_{c}") for k, c in enumerate(columns)])
-    return texts.select("file_name", "record_no", *[typed_value(c, F.col(f"_text_{c}")).alias(c) for c in columns])
+    return typed_texts(records, columns, [feed_type(c) for c in columns])
 
 
 def file_row_counts(

@@ -16,14 +16,20 @@ from farelane.config import DROPOFF, FEED_COLUMNS, PICKUP
 from farelane.functions.times import parse_feed_time
 from farelane.functions.values import DECIMAL_TEXT, INFINITIES, WHOLE_TEXT, is_missing_token, to_decimal
 from farelane.operators.ordinal import number_runs
-from farelane.session import broadcast_if_small, materialize, stored
-from farelane.sources.feed_lines import feed_records, field_count, fields_of, file_headers, is_blank, text_records, unique_lines
+from farelane.session import broadcast_if_small, materialize, setting, stored
+from farelane.sources.feed_lines import (
+    feed_records, field_count, fields_of, file_headers, given_text, is_blank, occurrences, text_records, typed_texts, unique_lines,
+)
 
 
 class UnreadableFile(ValueError):
     """Raised before a load when a landed file can't be read as CSV."""
 
 
+#: Most tasks that list the folders of landed files; Spark would start one for each folder.
+LISTING_TASKS = 64
+
+
 def read_landed_lines(spark: SparkSession, path: str, name_column: str | None = None) -> DataFrame:
     """``file_name, line_no, line, landed_at`` for every line of the files under ``path``.
 
@@ -31,7 +37,9 @@ def read_landed_lines(spark: SparkSession, path: str, name_column: str | None =
     was last written.  Names are those of the files, or, where folders such as
     ``name_column=...`` hold one file each, the folders'."""
     name = F.col(name_column).cast("string") if name_column else F.col("_metadata.file_name")
-    lines = spark.read.text(path).select(
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS):
+        files = spark.read.text(path)
+    lines = files.select(
         name.alias("file_name"), F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_place"),
@@ -42,7 +50,7 @@ def read_landed_lines(spark: SparkSession, path: str, name_column: str | None =
 
 def _open_quote(line: Column) -> Column:
     """Whether a quoted field of the line never closes."""
-    return F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
+    return occurrences(line, '"') % 2 == 1
 
 
 def _judged_lines(lines: DataFrame) -> DataFrame:
@@ -136,13 +144,12 @@ def _kind(text: Column) -> Column:
     )
 
 
-def _typed(text: Column, kinds: int | None) -> Column:
-    value = F.when(~is_missing_token(text), text)
-    if kinds == _WHOLE:
-        return value.try_cast("bigint")
-    if kinds in (_DECIMAL, _WHOLE | _DECIMAL):
-        return to_decimal(text)
-    return parse_feed_time(value) if kinds == _TIME else value
+def _whole(text: Column) -> Column:
+    return given_text(text).try_cast("bigint")
+
+
+#: How the texts of a column are typed, by the kinds of its values; others stay text.
+_TYPES = {_WHOLE: _whole, _DECIMAL: to_decimal, _WHOLE | _DECIMAL: to_decimal, _TIME: parse_feed_time}
 
 
 def infer_records(lines: DataFrame) -> DataFrame:
@@ -159,5 +166,4 @@ def infer_records(lines: DataFrame) -> DataFrame:
     kinds = F.transform("_texts", _kind)
     seen = records.select(kinds.alias("_kinds")).agg(*[F.bit_or(F.col("_kinds")[k]) for k in range(len(columns))]).first()
     names = [f"_{c}" if c in ("file_name", "record_no") else c for c in columns]
-    typed = [_typed(F.col("_texts")[k], seen[k]).alias(names[k]) for k in range(len(columns))]
-    return records.select("file_name", "record_no", *typed)
+    return typed_texts(records, names, [_TYPES.get(kinds, given_text) for kinds in seen])

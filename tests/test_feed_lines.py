@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farelane.config import DOUBLE_FEED_COLUMNS, FEED_COLUMNS, INTEGER_FEED_COLUMNS
 from farelane.operators.ordinal import number_within_groups
-from farelane.sources.feed_lines import feed_records, file_row_counts, gated_records, head_records
+from farelane.sources.feed_lines import feed_records, feed_type, file_row_counts, gated_records, head_records, typed_texts
 from farelane.sources.tables import read_csv_lines
 
 NA = {"", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "#N/A", "None"}
@@ -141,3 +141,15 @@ def test_a_line_is_parsed_once_however_many_columns_are_wanted(spark):
     assert len(re.findall(r"\), line#\d+, Some\(", plan)) == 1  # the parser's arguments: options, text and time zone
     got = [(r.record_no, r.VendorID, r.fare_amount) for r in records.orderBy("record_no").collect()]
     assert got == [(1, 2, None), (2, 1, 7.5)]
+
+
+def test_typing_generates_methods_that_the_jvm_compiles(spark, capsys):
+    # The JVM never compiles a method of more than 8,000 bytes.
+    texts = F.array_repeat(F.col("id").cast("string"), len(FEED_COLUMNS))
+    records = spark.range(3).select(F.lit("a.csv").alias("file_name"), F.col("id").alias("record_no"), texts.alias("_texts"))
+    typed = typed_texts(records, FEED_COLUMNS, [feed_type(c) for c in FEED_COLUMNS])
+    capsys.readouterr()
+    typed.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+    assert [r.fare_amount for r in typed.orderBy("record_no").collect()] == [0.0, 1.0, 2.0]
