@@ -10,7 +10,7 @@ from farelane.functions.times import micros_between, parse_feed_time
 from farelane.functions.values import finite_or_null
 from farelane.operators.features import valid_trips
 from farelane.operators.graph import shortest_chains
-from farelane.operators.reports import CHARGE_COLUMNS, ROUTE, copy_key
+from farelane.operators.reports import CHARGE_COLUMNS, ROUTE, by_copies
 from farelane.operators.sketches import values_at_ranks
 from farelane.session import broadcast_if_small, materialize
 
@@ -78,14 +78,14 @@ def monthly_drift(valid: DataFrame, measures: tuple[str, ...] = DRIFT_MEASURES,
     )
 
 
-def next_fare_wait(rows: DataFrame, year: int = 2018) -> DataFrame:
+def next_fare_wait(rows: DataFrame, year: int = 2018, landed: int | None = None) -> DataFrame:
     """Per dropoff zone and hour, the median minutes until the next pickup in the zone.
 
     ``rows`` are valid trips as landed; re-sent copies count once.  Events of the
     same second are summed first, and the next pickup is sought within a zone's
     day, else taken from the first pickup of a later day, so that a busy zone is
     spread over its days."""
-    trips = rows.groupBy(copy_key()).agg(
+    trips = by_copies(rows, landed).agg(
         *[F.min(c).alias(c) for c in ROUTE], F.min(parse_feed_time(PICKUP)).alias("_up"), F.min(parse_feed_time(DROPOFF)).alias("_off")
     ).filter(F.year("_up") == year)
     events = trips.select(

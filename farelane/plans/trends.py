@@ -23,7 +23,8 @@ def monthly_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def next_fare_wait(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long after a dropoff the next trip starts in the same zone, by zone and hour."""
-    return trends.next_fare_wait(with_validity(read_trip_records(spark, source_dir)).filter("_valid"))
+    landed = read_trip_records(spark, source_dir)
+    return trends.next_fare_wait(with_validity(landed).filter("_valid"), landed=landed.count())
 
 
 def zone_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.operators.graph import connected_components
+from farelane.operators.reports import COPY_ROWS, trip_copies
 from farelane.operators.sketches import bernoulli_sample
 from farelane.plans import reports
 from farelane.plans.reports import _valid
+from farelane.sources.tables import read_trip_records
 
 
 @pytest.fixture(scope="module")
@@ -196,3 +198,10 @@ def test_exact_ranks_with_ties_and_a_coarse_sketch(spark):
         assert got.loc[g, "lo"] == sorted_values[(size + 1) // 2 - 1]
         assert got.loc[g, "hi"] == sorted_values[size // 2]
         assert got.loc[g, "p90"] == sorted_values[math.ceil(size * 0.9) - 1]
+
+
+def test_copies_among_many_rows_are_sought_in_more_tasks(spark, sf_small):
+    rows = read_trip_records(spark, sf_small)
+    few, many = trip_copies(rows), trip_copies(rows, landed=40 * COPY_ROWS)
+    assert many.rdd.getNumPartitions() == 40
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
